@@ -1,0 +1,31 @@
+"""Joining to dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every executor. The item catalog
+# is far below it; a table above it takes an ordinary shuffle join instead.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the table is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` to a dimension, broadcasting the dimension only if its size is proven small."""
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on, how)
