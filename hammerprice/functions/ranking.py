@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hammerprice.session import work_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -17,6 +19,7 @@ def with_positions(df: DataFrame, order_col: str, name: str = "position", partit
     partition, so broadcasting it is bounded by the partition count.
     """
     spark = df.sparkSession
+    work_root(spark)  # the checkpoint below needs the shared work folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(

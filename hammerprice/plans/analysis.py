@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.operators import features, history, summaries
+from hammerprice.operators import approx, features, history, summaries
 from hammerprice.session import use_utc
 from hammerprice.sources.tables import MarketTables
 
@@ -137,3 +137,13 @@ def listings_by_weekday(spark: SparkSession, root: str, as_of: dt.datetime | Non
 
 def listing_duration_histogram(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     return summaries.listing_duration_histogram(history_of(spark, root, as_of))
+
+
+def approx_historical_price(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Approximate median sold unit price per house and item (rank error within 1%)."""
+    return approx.approx_historical_price(labelled_of(spark, root, as_of))
+
+
+def approx_price_quartiles_by_class(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Approximate unit-price quartiles per house and item class."""
+    return approx.approx_price_quartiles_by_class(labelled_of(spark, root, as_of))

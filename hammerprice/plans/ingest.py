@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import entries as entry_ops
-from hammerprice.operators import features, ingest, live
+from hammerprice.operators import approx, features, ingest, live
 from hammerprice.session import use_utc
 from hammerprice.sources.tables import MarketTables
 
@@ -45,3 +45,9 @@ def live_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
 def underpriced_listings(spark: SparkSession, root: str) -> DataFrame:
     """Live listings priced below what a vendor pays for the item."""
     return live.underpriced_listings(live_listings(spark, root), MarketTables(spark, root).item_catalog)
+
+
+def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct items and listings offered per house and day."""
+    use_utc(spark)
+    return approx.approx_distinct_items(entry_ops.valid_entries(MarketTables(spark, root).snapshot_entries))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,15 +49,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and saved models below
-    it, so it must be storage every executor can reach (HDFS, object store).
+    it, so on a cluster it must be storage every executor can reach (HDFS, an
+    object store) and must be configured. Only a local-mode session, whose
+    executors share one machine, gets a temporary folder when it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
+            )
+        root = tempfile.mkdtemp(prefix="hammerprice-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
