@@ -12,6 +12,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from hammerprice.functions.money import copper_gold, copper_silver
 from hammerprice.functions.ranking import with_positions
@@ -42,7 +43,7 @@ def missing_items(auctions: DataFrame, items: DataFrame, limit: int | None = LOO
     return ids.limit(limit) if limit is not None else ids
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _is_single_json_object(bodies: pd.Series) -> pd.Series:
     """True when the whole text is exactly one JSON object (nothing trailing, nothing cut off).
 
