@@ -110,17 +110,32 @@ def duplicate_documents(entries: DataFrame) -> DataFrame:
 def late_documents(entries: DataFrame) -> DataFrame:
     """Documents that landed after a newer snapshot of the same house had landed.
 
-    Per house, in landing order, a running maximum of the snapshot times of
-    documents that landed strictly earlier; the window holds documents, not entries.
+    A document is late when the newest snapshot among documents of its house
+    that landed strictly earlier is newer than its own. That running maximum
+    is split by landing hour so no task holds a whole house: within an hour, a
+    window over that hour's documents; across hours, a running maximum over the
+    per-hour maxima (one row per house and hour).
     """
     docs = documents(entries).select(
-        "doc_id", "house_id", "snapshot_ts", "landed_ts", F.unix_micros("landed_ts").alias("_landed")
+        "doc_id",
+        "house_id",
+        "snapshot_ts",
+        "landed_ts",
+        hour_start("landed_ts").alias("_bucket"),
+        F.unix_micros("landed_ts").alias("_landed"),
+    )
+    same_hour_before = (
+        Window.partitionBy("house_id", "_bucket").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
     )
-    landed_before = (
-        Window.partitionBy("house_id").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    per_hour = docs.groupBy("house_id", "_bucket").agg(F.max("snapshot_ts").alias("_hour_newest"))
+    earlier_hours = Window.partitionBy("house_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before_hour = per_hour.select(
+        "house_id", "_bucket", F.max("_hour_newest").over(earlier_hours).alias("_newest_earlier_hours")
     )
     return (
-        docs.withColumn("_newest_before", F.max("snapshot_ts").over(landed_before))
+        docs.withColumn("_newest_same_hour", F.max("snapshot_ts").over(same_hour_before))
+        .join(before_hour, ["house_id", "_bucket"], "inner")
+        .withColumn("_newest_before", F.greatest("_newest_same_hour", "_newest_earlier_hours"))
         .where(F.col("_newest_before") > F.col("snapshot_ts"))
         .select(
             "doc_id",
