@@ -1,15 +1,17 @@
 """Exact quantiles per group that stay safe on skewed groups.
 
-``percentile``/``median`` keep a hash map of every distinct value of a group in
-one task's memory, and that map cannot spill. A popular item can hold a third
-of all listings, so this module computes exact quantiles in two shuffles
-instead:
+``percentile``/``median`` keep a map of every distinct value of a group in one
+task's memory. A popular item can hold a third of all listings, so this module
+finds exact quantiles without ever gathering a group in one place:
 
-1. count rows per (group, value). The shuffle is keyed by value as well, so a
-   hot group is spread over many tasks, and map-side combining collapses the
-   heavy repetition of prices;
-2. a running count over each group's distinct values, in value order. Window
-   buffers spill to disk, so even a huge group only costs disk, not memory.
+1. count rows per (group, value); the shuffle is keyed by value too, so a hot
+   group spreads over many tasks, and map-side combining collapses repeats;
+2. sort values into order-preserving buckets of ``log|v|`` (each about 0.025%
+   wide) and total each (group, bucket). A running sum over a group's bucket
+   totals gives the rank at which each bucket starts; only bucket totals, not
+   values, meet in one window partition;
+3. the one or two buckets holding each target rank are joined back to their
+   values, ranked inside the bucket, and the target values picked.
 
 Quantile p of n sorted non-null values sits at position ``p * (n - 1)`` from 0
 and interpolates linearly between its neighbours (so 1, 2, 3, 4 give 1.75 for
@@ -20,9 +22,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets per unit of natural log: neighbouring bucket bounds differ by a factor
+# of exp(1/4096), about 0.025%.
+BUCKETS_PER_LOG_UNIT = 4096
+# Offset that keeps positive-value buckets above 0 and negative ones below it.
+_POSITIVE_BASE = 1 << 40
+
+
+def value_bucket(v: Column) -> Column:
+    """An order-preserving bucket of a double: ``a < b`` implies ``bucket(a) <= bucket(b)``.
+
+    Relies on the natural logarithm being monotone (Java's ``Math.log`` is
+    specified to be semi-monotonic). Null values get a null bucket.
+    """
+    magnitude = F.floor(F.log(F.abs(v)) * F.lit(float(BUCKETS_PER_LOG_UNIT)))
+    return (
+        F.when(v > 0, F.lit(_POSITIVE_BASE) + magnitude)
+        .when(v < 0, -(F.lit(_POSITIVE_BASE) + magnitude))
+        .when(v == 0, F.lit(0).cast("long"))
+    )
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -42,38 +64,58 @@ def exact_quantiles(
     """
     keys = list(keys)
     v = F.col(value).cast("double")
-    counted = df.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
-    non_null = F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    counted = (
+        df.groupBy(*keys, v.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_b", value_bucket(F.col("_v")))
+        .withColumn("_nn", F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
     )
-    ranked = counted.withColumn("_nn", non_null).select(
-        *keys,
-        "_v",
-        "_rows",
-        "_nn",
-        F.sum("_nn").over(running).alias("_cum"),
-        F.sum("_nn").over(by_group).alias("_n"),
+    buckets = counted.groupBy(*keys, "_b").agg(
+        F.sum("_nn").alias("_bn"),
+        F.sum("_rows").alias("_br"),
+        F.min(F.when(F.col("_v") > 0, F.col("_v"))).alias("_bpos"),
+    )
+    by_group = Window.partitionBy(*keys)
+    earlier = by_group.orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_bn").over(earlier), F.lit(0))).withColumn(
+        "_n", F.sum("_bn").over(by_group)
     )
 
-    aggs = []
-    if count_as:
-        aggs.append(F.sum("_rows").alias(count_as))
-    for i, (name, p) in enumerate(quantiles.items()):
+    positions = []
+    for p in quantiles.values():
         pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
-        ranked = ranked.withColumn(f"_lo{i}", F.floor(pos)).withColumn(f"_hi{i}", F.ceil(pos))
-        ranked = ranked.withColumn(f"_fr{i}", pos - F.col(f"_lo{i}"))
-        start = F.col("_cum") - F.col("_nn")
-        covers_lo = (F.col("_nn") > 0) & (start <= F.col(f"_lo{i}")) & (F.col(f"_lo{i}") < F.col("_cum"))
-        covers_hi = (F.col("_nn") > 0) & (start <= F.col(f"_hi{i}")) & (F.col(f"_hi{i}") < F.col("_cum"))
-        lo_v = F.max(F.when(covers_lo, F.col("_v")))
-        hi_v = F.max(F.when(covers_hi, F.col("_v")))
-        frac = F.max(F.col(f"_fr{i}"))
-        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(name))
+        positions.append((pos, F.floor(pos), F.ceil(pos)))
+
+    def covers(start: Column, size: Column, rank: Column) -> Column:
+        return (size > 0) & (start <= rank) & (rank < start + size)
+
+    needed = F.lit(False)
+    for _, lo, hi in positions:
+        needed = needed | covers(F.col("_before"), F.col("_bn"), lo) | covers(F.col("_before"), F.col("_bn"), hi)
+    wanted = buckets.where(needed).select(*keys, "_b", "_before", "_n")
+
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        counted.where(F.col("_nn") > 0)
+        .join(wanted, keys + ["_b"], "inner")
+        .withColumn("_cum", F.col("_before") + F.sum("_nn").over(in_bucket))
+    )
+    start = F.col("_cum") - F.col("_nn")
+    picks = []
+    for name, (pos, lo, hi) in zip(quantiles, positions):
+        lo_v = F.max(F.when(covers(start, F.col("_nn"), lo), F.col("_v")))
+        hi_v = F.max(F.when(covers(start, F.col("_nn"), hi), F.col("_v")))
+        frac = F.max(pos - lo)
+        picks.append((lo_v + (hi_v - lo_v) * frac).alias(name))
+    picked = ranked.groupBy(*keys).agg(*picks)
+
+    extras = [F.sum("_br").alias(count_as or "_count")]
     if min_positive_as:
-        aggs.append(F.min(F.when(F.col("_v") > 0, F.col("_v"))).alias(min_positive_as))
-    return ranked.groupBy(*keys).agg(*aggs)
+        extras.append(F.min("_bpos").alias(min_positive_as))
+    groups = buckets.groupBy(*keys).agg(*extras)
+    result = groups.join(picked, keys, "left")
+    columns = keys + ([count_as] if count_as else []) + list(quantiles) + ([min_positive_as] if min_positive_as else [])
+    return result.select(*columns)
 
 
 def exact_median(

@@ -93,3 +93,25 @@ def test_positions_are_a_dense_global_order(spark):
     df = spark.createDataFrame([(i,) for i in ids], "item_id int")
     got = with_positions(df, "item_id", partitions=7).collect()
     assert sorted((r.position, r.item_id) for r in got) == list(enumerate(sorted(ids), start=1))
+
+
+def test_value_buckets_preserve_order(spark):
+    from hammerprice.functions.quantiles import value_bucket
+
+    values = sorted({0.0, -0.0, 1e-300, -1e-300, 5e-324, 1.0, 1.0000001, 2.5, -2.5, -1e300, 1e300, 0.01, 0.0100001})
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.b for r in df.orderBy("v").select(value_bucket(F.col("v")).alias("b")).collect()]
+    assert got == sorted(got)
+
+
+def test_exact_quantiles_with_close_and_signed_values(spark):
+    rng = random.Random(11)
+    rows = [("g", rng.choice([1.0, 1.00001, 1.00002, -3.0, 0.0, 2.0e6, None])) for _ in range(500)]
+    rows += [("h", 1.0 + i * 1e-9) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"p0": 0.0, "p33": 0.33, "p50": 0.5, "p77": 0.77, "p100": 1.0}
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    for key in ("g", "h"):
+        values = [v for k, v in rows if k == key]
+        for name, p in probs.items():
+            assert got[key][name] == pytest.approx(_brute_quantile(values, p), rel=1e-12, abs=1e-12)
