@@ -40,3 +40,13 @@ def with_positions(df: DataFrame, order_col: str, name: str = "position", partit
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_mid", "_part", "_local", "_offset")
     )
+
+
+def first_rows(df: DataFrame, order_col: str, m: int) -> DataFrame:
+    """The ``m`` rows with the smallest ``order_col`` (all rows if fewer), order not kept.
+
+    Unlike ``orderBy().limit(m)``, whose final step merges up to ``m`` rows
+    from every partition in one task, this keeps the rows whose global
+    position is at most ``m``; every step is partitioned.
+    """
+    return with_positions(df, order_col, "_position").where(F.col("_position") <= m).drop("_position")

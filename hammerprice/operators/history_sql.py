@@ -194,3 +194,9 @@ COLUMN_PROFILE_SQL = LISTING_HISTORY_CTE + "\nUNION ALL\n".join(
     f"count({name}) AS non_null FROM labelled"
     for i, (name, kind) in enumerate(_PROFILED)
 )
+
+SOLD_SHARE_BY_HOUR_SQL = LISTING_HISTORY_CTE + """
+SELECT house_id, first_seen_hour, count(*) AS listings, count(*) FILTER (WHERE sold) AS sold_listings,
+       (count(*) FILTER (WHERE sold))::DOUBLE / count(*) AS sold_share
+FROM labelled GROUP BY house_id, first_seen_hour
+"""

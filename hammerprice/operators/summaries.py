@@ -135,3 +135,16 @@ def listing_duration_histogram(history: DataFrame) -> DataFrame:
     return history.groupBy("house_id", "time_left", "times_seen").agg(
         F.count(F.lit(1)).alias("listings")
     )
+
+
+def sold_share_by_hour(labelled: DataFrame) -> DataFrame:
+    """Per house and UTC hour of day a listing was first seen: listings, sold, and the sold share.
+
+    The hourly companion of the weekday counts: when posting gives the best
+    chance that a long listing sells.
+    """
+    return (
+        labelled.groupBy("house_id", "first_seen_hour")
+        .agg(F.count(F.lit(1)).alias("listings"), F.count_if(F.col("sold")).alias("sold_listings"))
+        .withColumn("sold_share", F.col("sold_listings") / F.col("listings"))
+    )

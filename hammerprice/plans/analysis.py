@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hammerprice.functions.ranking import first_rows
 from hammerprice.operators import approx, features, history, summaries
 from hammerprice.session import use_utc
 from hammerprice.sources.tables import MarketTables
@@ -88,7 +89,7 @@ def cross_house_price_spread(spark: SparkSession, root: str, as_of: dt.datetime
 
 def training_sample(spark: SparkSession, root: str, m: int = 50_000, as_of: dt.datetime | None = None) -> DataFrame:
     """The first ``m`` training rows in listing-id order: the model-selection sample."""
-    return training_set(spark, root, as_of).orderBy("auction_id").limit(m)
+    return first_rows(training_set(spark, root, as_of), "auction_id", m)
 
 
 def history_shape(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -147,3 +148,8 @@ def approx_historical_price(spark: SparkSession, root: str, as_of: dt.datetime |
 def approx_price_quartiles_by_class(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Approximate unit-price quartiles per house and item class."""
     return approx.approx_price_quartiles_by_class(labelled_of(spark, root, as_of))
+
+
+def sold_share_by_hour(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Share of labelled listings guessed sold per house and hour of day first seen."""
+    return summaries.sold_share_by_hour(labelled_of(spark, root, as_of))

@@ -115,3 +115,13 @@ def test_exact_quantiles_with_close_and_signed_values(spark):
         values = [v for k, v in rows if k == key]
         for name, p in probs.items():
             assert got[key][name] == pytest.approx(_brute_quantile(values, p), rel=1e-12, abs=1e-12)
+
+
+def test_first_rows_keeps_the_smallest(spark):
+    from hammerprice.functions.ranking import first_rows
+
+    ids = list(range(1000))
+    random.Random(5).shuffle(ids)
+    df = spark.createDataFrame([(i, i * 2) for i in ids], "auction_id long, x long")
+    assert sorted(r.auction_id for r in first_rows(df, "auction_id", 37).collect()) == list(range(37))
+    assert first_rows(df, "auction_id", 5000).count() == 1000
