@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from hammerprice.schemas import PRICE_FEATURES
+from hammerprice.session import work_root
 
 LABEL = "unit_price"
 SEED = 20260309
@@ -118,7 +119,7 @@ def cross_validate(
     Rows are persisted once; every (candidate, fold) fit is an independent
     Spark job submitted from a thread pool.
     """
-    folded = with_folds(rows, k).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = materialise(with_folds(rows, k))
     try:
         tasks = [FoldTask(key, make, fold) for key, make in candidates.items() for fold in range(k)]
 
@@ -138,8 +139,23 @@ def cross_validate(
     return {key: sum(v) / len(v) for key, v in scores.items()}
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage before an iterative fit.
+
+    Boosting and cross-validation read their input many times; without this,
+    each pass can re-run the whole feature plan. A reliable checkpoint (in the
+    shared work folder) also survives the loss of an executor, which a cached
+    copy alone does not.
+    """
+    work_root(rows.sparkSession)
+    return rows.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on ``rows``, materialising them first unless the caller already did."""
+    if rows.is_cached:
+        return pipeline.fit(rows)
+    cached = materialise(rows)
     try:
         return pipeline.fit(cached)
     finally:

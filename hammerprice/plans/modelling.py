@@ -40,9 +40,12 @@ def _sample_rows(spark: SparkSession, root: str, as_of: dt.datetime | None) -> D
     return pm.labelled_features(analysis.training_sample(spark, root, as_of=as_of))
 
 
-def fit_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> PipelineModel:
+def fit_price_model(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, rows: DataFrame | None = None
+) -> PipelineModel:
     """Fit the boosted-tree price model on all labelled training rows and save it."""
-    model = pm.fit(pm.price_pipeline(pm.boosted_trees()), _training_rows(spark, root, as_of))
+    rows = rows if rows is not None else _training_rows(spark, root, as_of)
+    model = pm.fit(pm.price_pipeline(pm.boosted_trees()), rows)
     pm.save(model, model_path(spark, root, "boosted"))
     return model
 
@@ -57,15 +60,15 @@ def price_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None
 
 def train_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Fit and save the boosted model, reload it, and score every labelled training row."""
-    fit_price_model(spark, root, as_of)
+    rows = pm.materialise(_training_rows(spark, root, as_of))
+    fit_price_model(spark, root, as_of, rows)
     reloaded = pm.load(model_path(spark, root, "boosted"))
-    rows = _training_rows(spark, root, as_of)
     return pm.predict(reloaded, rows, ["auction_id", pm.LABEL])
 
 
 def compare_price_models(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Cross-validated MAE of least squares (3 folds), a forest and boosted trees (5 folds) on the sample."""
-    rows = _sample_rows(spark, root, as_of).persist()
+    rows = pm.materialise(_sample_rows(spark, root, as_of))
     linear = pm.cross_validate(rows, {"linear": lambda: pm.price_pipeline(pm.least_squares())}, k=3)
     others = pm.cross_validate(
         rows,
@@ -98,7 +101,7 @@ def random_forest_price_model(spark: SparkSession, root: str, as_of: dt.datetime
 
 
 def _grid_scores(spark: SparkSession, root: str, as_of: dt.datetime | None):
-    rows = _training_rows(spark, root, as_of).persist()
+    rows = pm.materialise(_training_rows(spark, root, as_of))
     candidates = {
         cand: (lambda c=cand: pm.price_pipeline(pm.random_forest(c[0], c[1], c[2])))
         for cand in pm.forest_grid()
