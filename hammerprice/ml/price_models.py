@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,28 @@ def labelled_features(training: DataFrame) -> DataFrame:
     )
 
 
-def assembler() -> VectorAssembler:
+def assembler(encoded: Sequence[str] = ()) -> VectorAssembler:
     # "keep" turns a null feature into NaN instead of failing the whole job;
     # callers null out predictions of such rows.
-    return VectorAssembler(inputCols=PRICE_FEATURES, outputCol="features", handleInvalid="keep")
+    return VectorAssembler(inputCols=[*encoded, *PRICE_FEATURES], outputCol="features", handleInvalid="keep")
+
+
+def one_hot_stages(categorical: Sequence[str]) -> tuple[list, list[str]]:
+    """Stages one-hot encoding ``categorical`` string columns, and the encoded column names.
+
+    Categories are indexed alphabetically; a value unseen at fit time (or null)
+    encodes as all zeros, because the extra "unknown" slot is the dropped one.
+    """
+    if not categorical:
+        return [], []
+    indexed = [f"{c}_index" for c in categorical]
+    encoded = [f"{c}_onehot" for c in categorical]
+    stages = [
+        StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep", stringOrderType="alphabetAsc")
+        for c, i in zip(categorical, indexed)
+    ]
+    stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True))
+    return stages, encoded
 
 
 def boosted_trees(max_iter: int = 100, max_depth: int = 6, step_size: float = 0.3) -> GBTRegressor:
@@ -88,8 +106,10 @@ def least_squares() -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal", fitIntercept=True)
 
 
-def price_pipeline(regressor) -> Pipeline:
-    return Pipeline(stages=[assembler(), regressor])
+def price_pipeline(regressor, categorical: Sequence[str] = ()) -> Pipeline:
+    """Assembler and regressor; ``categorical`` columns are one-hot encoded ahead of the numbers."""
+    encoding, encoded = one_hot_stages(categorical)
+    return Pipeline(stages=[*encoding, assembler(encoded), regressor])
 
 
 def with_folds(rows: DataFrame, k: int, name: str = "fold") -> DataFrame:

@@ -132,3 +132,26 @@ def test_model_store_reuses_a_saved_model(spark):
     pm.load_or_fit(path, train)
     pm.load_or_fit(path, train)
     assert len(calls) == 1
+
+
+def test_unseen_category_encodes_as_zeros(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    train = spark.createDataFrame([("a",), ("b",), ("a",)], "quality string")
+    stages, encoded = pm.one_hot_stages(["quality"])
+    model = Pipeline(stages=stages).fit(train)
+    test = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "quality string")
+    got = {r.quality: r.v for r in model.transform(test).select("quality", vector_to_array(encoded[0]).alias("v")).collect()}
+    assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "z": [0.0, 0.0], None: [0.0, 0.0]}
+
+
+def test_pipeline_with_a_categorical_column_fits(spark):
+    rows = [(i, 1 + i % 3, 1.0, 2.0, 3.0, ["Common", "Rare"][i % 2], 1.0 + (i % 2)) for i in range(40)]
+    df = spark.createDataFrame(
+        rows, "auction_id long, quantity int, historical_price double, median_competitor_price double, "
+        "lowest_competitor_price double, quality string, unit_price double",
+    )
+    model = pm.price_pipeline(pm.least_squares(), categorical=["quality"]).fit(df)
+    preds = {r.quality: round(r.prediction, 6) for r in model.transform(df).collect()}
+    assert preds == {"Common": 1.0, "Rare": 2.0}
