@@ -89,14 +89,29 @@ def duplicate_documents(entries: DataFrame) -> DataFrame:
     grouped by fingerprint at document grain, so no step holds more than one
     document's entries.
     """
-    hashed = entries.select("doc_id", _entry_fingerprint(17).alias("h1"), _entry_fingerprint(91).alias("h2"))
-    distinct_entries = hashed.groupBy("doc_id", "h1", "h2").agg(F.count(F.lit(1)).alias("_copies"))
-    content = distinct_entries.groupBy("doc_id").agg(
+    hashed = entries.select(
+        "doc_id",
+        "house_id",
+        "snapshot_ts",
+        "landed_ts",
+        _entry_fingerprint(17).alias("h1"),
+        _entry_fingerprint(91).alias("h2"),
+    )
+    distinct_entries = hashed.groupBy("doc_id", "h1", "h2").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("house_id").alias("house_id"),
+        F.first("snapshot_ts").alias("snapshot_ts"),
+        F.first("landed_ts").alias("landed_ts"),
+    )
+    docs = distinct_entries.groupBy("doc_id").agg(
+        F.first("house_id").alias("house_id"),
+        F.first("snapshot_ts").alias("snapshot_ts"),
+        F.first("landed_ts").alias("landed_ts"),
+        F.sum("_copies").alias("entries"),
         F.count(F.lit(1)).alias("distinct_entries"),
         F.bit_xor("h1").alias("x1"),
         F.bit_xor("h2").alias("x2"),
     )
-    docs = documents(entries).join(content, "doc_id", "inner")
     same = Window.partitionBy("house_id", "snapshot_ts", "distinct_entries", "x1", "x2").orderBy(
         "landed_ts", "doc_id"
     )
