@@ -64,11 +64,13 @@ def exact_quantiles(
     """
     keys = list(keys)
     v = F.col(value).cast("double")
-    counted = (
-        df.groupBy(*keys, v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_b", value_bucket(F.col("_v")))
-        .withColumn("_nn", F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
+    counted = df.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = counted.select(
+        *keys,
+        "_v",
+        "_rows",
+        value_bucket(F.col("_v")).alias("_b"),
+        F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0)).alias("_nn"),
     )
     buckets = counted.groupBy(*keys, "_b").agg(
         F.sum("_nn").alias("_bn"),
@@ -77,8 +79,10 @@ def exact_quantiles(
     )
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_bn").over(earlier), F.lit(0))).withColumn(
-        "_n", F.sum("_bn").over(by_group)
+    buckets = buckets.select(
+        "*",
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_bn").over(by_group).alias("_n"),
     )
 
     positions = []
@@ -98,7 +102,7 @@ def exact_quantiles(
     ranked = (
         counted.where(F.col("_nn") > 0)
         .join(wanted, keys + ["_b"], "inner")
-        .withColumn("_cum", F.col("_before") + F.sum("_nn").over(in_bucket))
+        .select("*", (F.col("_before") + F.sum("_nn").over(in_bucket)).alias("_cum"))
     )
     start = F.col("_cum") - F.col("_nn")
     picks = []
