@@ -34,3 +34,27 @@ def test_database_columns_cover_the_store_schemas():
     for table, (_, columns, _) in DATABASE_COLUMNS.items():
         extra = 1 if table == "auctions" else 0  # the house id is supplied by the caller
         assert len(columns) + extra == len(TARGET_SCHEMAS[table].fields)
+
+
+def test_documents_without_poll_time_take_the_landing_time(spark):
+    import datetime as dt
+
+    folder = tempfile.mkdtemp(prefix="landed-")
+    doc = {"doc_id": 3, "house_id": 7, "landed_ts": "2026-03-09T02:01:00Z",
+           "auctions": [{"id": 12, "item": {"id": 5}, "bid": 1, "buyout": 2, "quantity": 1, "time_left": "LONG"}]}
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(doc) + "\n")
+    poll = dt.datetime(2026, 3, 9, 2, 0, tzinfo=dt.timezone.utc)
+    entries, _ = read_snapshot_documents(spark, folder, snapshot_ts=poll)
+    got = entries.collect()[0].snapshot_ts
+    assert got == poll.astimezone().replace(tzinfo=None)
+
+
+def test_price_requests_from_csv(spark):
+    from hammerprice.sources.csv_files import read_price_requests
+
+    folder = tempfile.mkdtemp(prefix="requests-")
+    with open(os.path.join(folder, "requests.csv"), "w", encoding="utf-8") as fh:
+        fh.write("request_id,house_id,item_id,quantity\n1,7,25,5\n2,7,,1\n3,7,-1,\n")
+    rows = sorted(read_price_requests(spark, folder).collect())
+    assert [tuple(r) for r in rows] == [(1, 7, 25, 5), (2, 7, None, 1), (3, 7, -1, None)]
