@@ -39,3 +39,11 @@ def test_no_query_uses_a_cartesian_product(spark):
                 quality.duplicate_documents, ingest.underpriced_listings]:
         plan = _plan(job(spark, root))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_median_queries_never_gather_into_one_partition(spark):
+    root = data_root("sf0.001")
+    for job in [analysis.listing_history, analysis.historical_price, analysis.hourly_competitor_prices,
+                analysis.training_set, analysis.describe_listings, ingest.live_competitor_prices]:
+        plan = _formatted(job(spark, root))
+        assert "SinglePartition" not in plan, job.__name__
