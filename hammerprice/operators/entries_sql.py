@@ -98,7 +98,7 @@ WHERE l.unit_price < i.sell_price_gold::DOUBLE + i.sell_price_silver::DOUBLE / 1
 
 POLL_GAPS_SQL = """
 WITH polled AS (
-  SELECT DISTINCT house_id, date_trunc('hour', timezone('UTC', snapshot_ts)) AS hour
+  SELECT DISTINCT house_id, timezone('UTC', date_trunc('hour', timezone('UTC', snapshot_ts))) AS hour
   FROM snapshot_entries
 ),
 spans AS (SELECT house_id, min(hour) AS lo, max(hour) AS hi FROM polled GROUP BY house_id),
@@ -111,7 +111,7 @@ WHERE NOT EXISTS (SELECT 1 FROM polled p WHERE p.house_id = h.house_id AND p.hou
 
 STORE_POLL_GAPS_SQL = """
 WITH polled AS (
-  SELECT DISTINCT a.house_id, date_trunc('hour', timezone('UTC', s.snapshot_ts)) AS hour
+  SELECT DISTINCT a.house_id, timezone('UTC', date_trunc('hour', timezone('UTC', s.snapshot_ts))) AS hour
   FROM sightings s JOIN auctions a ON a.auction_id = s.auction_id
 ),
 spans AS (SELECT house_id, min(hour) AS lo, max(hour) AS hi FROM polled GROUP BY house_id),
@@ -123,7 +123,7 @@ WHERE NOT EXISTS (SELECT 1 FROM polled p WHERE p.house_id = h.house_id AND p.hou
 """
 
 RETRIED_POLLS_SQL = """
-SELECT house_id, date_trunc('hour', timezone('UTC', snapshot_ts)) AS hour,
+SELECT house_id, timezone('UTC', date_trunc('hour', timezone('UTC', snapshot_ts))) AS hour,
        count(DISTINCT snapshot_ts) AS snapshots,
        min(snapshot_ts) AS first_snapshot, max(snapshot_ts) AS last_snapshot
 FROM snapshot_entries GROUP BY ALL HAVING count(DISTINCT snapshot_ts) >= 2
