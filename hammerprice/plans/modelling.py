@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,15 +70,20 @@ def train_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None
 def compare_price_models(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Cross-validated MAE of least squares (3 folds), a forest and boosted trees (5 folds) on the sample."""
     rows = pm.materialise(_sample_rows(spark, root, as_of))
-    linear = pm.cross_validate(rows, {"linear": lambda: pm.price_pipeline(pm.least_squares())}, k=3)
-    others = pm.cross_validate(
-        rows,
-        {
-            "random_forest": lambda: pm.price_pipeline(pm.random_forest(100, "all", True)),
-            "boosted": lambda: pm.price_pipeline(pm.boosted_trees()),
-        },
-        k=5,
-    )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        linear_job = pool.submit(
+            pm.cross_validate, rows, {"linear": lambda: pm.price_pipeline(pm.least_squares())}, 3
+        )
+        others_job = pool.submit(
+            pm.cross_validate,
+            rows,
+            {
+                "random_forest": lambda: pm.price_pipeline(pm.random_forest(100, "all", True)),
+                "boosted": lambda: pm.price_pipeline(pm.boosted_trees()),
+            },
+            5,
+        )
+        linear, others = linear_job.result(), others_job.result()
     rows.unpersist()
     scores = [("linear", 3, linear["linear"]), ("random_forest", 5, others["random_forest"]), ("boosted", 5, others["boosted"])]
     schema = StructType(
