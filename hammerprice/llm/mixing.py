@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hammerprice.llm.common import broadcast_if_small, read_corpus, word_count
+from hammerprice.llm.common import WORD_PATTERN, broadcast_if_small, read_corpus, word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)  # by the order of the sources' names, again and again
 MAX_REPEATS = 3
@@ -154,3 +154,19 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("taken"),
     )
+
+
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix itself: the rows of ``docs`` (with ``doc_id, source, text, n_chars``) cut and repeated as the mix uses them.
+
+    A document that a block holds whole keeps its text; of others, each row has the words that
+    one slot takes. All other columns keep their values, ``n_chars`` counts the new text.
+    """
+    placed, spans = mix_sources(docs.select("doc_id", "source", word_count("text").alias("size")))
+    named = spans.join(placed.where("size > 0").select("doc_id", "size", "source_no", "start"), ["source_no", "start"])
+    used = named.select("doc_id", "size", "first_word", "n_words")
+    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
+    part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), "")
+    text = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(part)
+    mixed = docs.join(used, "doc_id").withColumn("text", text)
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
