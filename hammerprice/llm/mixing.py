@@ -164,9 +164,10 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """
     placed, spans = mix_sources(docs.select("doc_id", "source", word_count("text").alias("size")))
     named = spans.join(placed.where("size > 0").select("doc_id", "size", "source_no", "start"), ["source_no", "start"])
-    used = named.select("doc_id", "size", "first_word", "n_words")
+    span = F.struct("size", "first_word", "n_words").alias("_span")  # one name, so that columns of docs cannot clash
+    used = named.select("doc_id", span)
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
-    part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), "")
-    text = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(part)
+    part = F.array_join(F.slice(words, F.col("_span.first_word").cast("int") + 1, F.col("_span.n_words").cast("int")), "")
+    text = F.when(F.col("_span.n_words") == F.col("_span.size"), F.col("text")).otherwise(part)
     mixed = docs.join(used, "doc_id").withColumn("text", text)
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

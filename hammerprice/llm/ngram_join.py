@@ -184,7 +184,7 @@ def _write_sets(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             batch = batch[batch["doc_id"].notna()]
             batch = batch[named.value[_bit(batch["doc_id"].to_numpy())]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "own": [shingles(t).view(np.int64) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "own": pd.Series([shingles(t).view(np.int64) for t in batch["text"]], index=batch.index, dtype=object)})
 
     docs.select("doc_id", "text").mapInPandas(sets, "doc_id bigint, own array<bigint>").write.parquet(path)
     return docs.sparkSession.read.parquet(path)

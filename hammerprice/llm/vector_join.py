@@ -88,8 +88,10 @@ def _write_blocks(vectors: DataFrame, epsilon: float, path: str) -> None:
             yield pd.DataFrame(
                 {
                     "vec_id": batch["vec_id"].iloc[kept].to_numpy(), "label": batch["label"].iloc[kept].to_numpy(),
-                    "d": [len(units[i]) for i in kept], "cells": [np.floor(s / epsilon).astype(int).tolist() for s in spots],
-                    "spot": [s.tolist() for s in spots], "unit": [units[i].tobytes() for i in kept],
+                    "d": [len(units[i]) for i in kept],
+                    "cells": pd.Series([np.floor(s / epsilon).astype(int).tolist() for s in spots], dtype=object),
+                    "spot": pd.Series([s.tolist() for s in spots], dtype=object),
+                    "unit": pd.Series([units[i].tobytes() for i in kept], dtype=object),
                 }
             )
 
