@@ -21,12 +21,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from hammerprice.schemas import PRICE_FEATURES
-from hammerprice.session import work_root
+from hammerprice.session import path_exists, work_root
 
 LABEL = "unit_price"
 SEED = 20260309
@@ -190,14 +190,17 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def is_saved(path: str) -> bool:
+    """Whether a complete model was saved at ``path``; its stages are written after its metadata."""
+    spark = SparkSession.active()
+    return path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/stages")
+
+
 def load_or_fit(path: str, train: Callable[[], PipelineModel]) -> PipelineModel:
     """The model saved at ``path``; if there is none yet, train it and save it there."""
-    try:
-        return load(path)
-    except Exception:  # no (complete) model saved there yet
-        model = train()
-        save(model, path)
-        return load(path)
+    if not is_saved(path):
+        save(train(), path)
+    return load(path)
 
 
 # Forest settings searched: with bootstrap, trees x features per split; then

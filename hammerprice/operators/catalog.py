@@ -7,12 +7,8 @@ response becomes a catalog row.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from hammerprice.functions.money import copper_gold, copper_silver
 from hammerprice.functions.ranking import with_positions
@@ -43,23 +39,19 @@ def missing_items(auctions: DataFrame, items: DataFrame, limit: int | None = LOO
     return ids.limit(limit) if limit is not None else ids
 
 
-@F.pandas_udf(BooleanType())
-def _is_single_json_object(bodies: pd.Series) -> pd.Series:
+def _is_single_json_object(body: Column) -> Column:
     """True when the whole text is exactly one JSON object (nothing trailing, nothing cut off).
 
-    Spark's JSON readers stop after the first value and ignore what follows,
-    so this strict check runs as an Arrow-batched helper.
+    Spark's JSON functions ignore what follows the first value. Put into an array
+    and into an object of one key, a text with anything more gives other lengths or no JSON at all.
     """
-
-    def check(text):
-        if text is None:
-            return False
-        try:
-            return isinstance(json.loads(text), dict)
-        except ValueError:
-            return False
-
-    return bodies.map(check).astype(bool)
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), body, F.lit("}"))))
+    return (
+        F.json_object_keys(body).isNotNull()
+        & (F.coalesce(in_array, F.lit(0)) == 1)
+        & (F.coalesce(in_object, F.lit(0)) == 1)
+    )
 
 
 def _any_required_missing(doc: Column) -> Column:
@@ -136,7 +128,7 @@ def backfill_items(
     Ids without one give no row and stay missing.
     """
     looked_up = missing_items(auctions, items, limit)
-    return usable_item_rows(docs).join(looked_up, "item_id", "left_semi").select(*CATALOG_COLUMNS)
+    return usable_item_rows(docs.join(looked_up, "item_id", "left_semi")).select(*CATALOG_COLUMNS)
 
 
 def backfill_rounds(

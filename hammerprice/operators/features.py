@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.functions.joins import join_dimension
 from hammerprice.functions.money import gold_price
 from hammerprice.functions.quantiles import exact_median
 from hammerprice.functions.timeparts import date_of
@@ -99,7 +98,7 @@ def item_market_summary(labelled: DataFrame, items: DataFrame) -> DataFrame:
         gold_price("sell_price_gold", "sell_price_silver").alias("vendor_price"),
     )
     summary = counts.join(hist, ITEM_KEYS, "left")
-    return join_dimension(summary, catalog, "item_id", "left").select(
+    return summary.join(catalog, "item_id", "left").select(
         *ITEM_KEYS,
         "item_name",
         "labelled_listings",

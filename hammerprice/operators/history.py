@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.functions.joins import join_dimension
 from hammerprice.functions.money import gold_price, unit_price
 from hammerprice.functions.timeparts import maturity_cutoff
 from hammerprice.schemas import LISTING_HISTORY
@@ -93,7 +92,7 @@ def listing_history(
         "is_stackable",
     )
     with_counts = matured.join(counts, "auction_id", "inner")
-    return join_dimension(with_counts, catalog, "item_id", "inner").select(*HISTORY_COLUMNS)
+    return with_counts.join(catalog, "item_id", "inner").select(*HISTORY_COLUMNS)
 
 
 def labelled_listings(history: DataFrame, max_sightings: int = MAX_SIGHTINGS_IF_SOLD) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerprice.functions.joins import join_dimension
 from hammerprice.functions.money import gold_price
 from hammerprice.operators.entries import priced_entries, valid_entries
 
@@ -52,7 +51,7 @@ def underpriced_listings(live: DataFrame, items: DataFrame) -> DataFrame:
         "item_id", "name", gold_price("sell_price_gold", "sell_price_silver").alias("sell_price")
     )
     return (
-        join_dimension(live, catalog, "item_id", "inner")
+        live.join(catalog, "item_id", "inner")
         .where(F.col("unit_price") < F.col("sell_price"))
         .select(
             "auction_id",

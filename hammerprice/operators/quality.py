@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hammerprice.functions.joins import join_dimension
 from hammerprice.functions.timeparts import hour_start, hours_between
 from hammerprice.operators.entries import valid_entries
 
@@ -197,7 +196,7 @@ def snapshot_log_overlap(entries: DataFrame, sightings: DataFrame) -> DataFrame:
 def uncatalogued_listing_share(auctions: DataFrame, items: DataFrame) -> DataFrame:
     """Per house: listings, those whose item is missing from the catalog, and their share."""
     known = items.select("item_id", F.lit(True).alias("_known")).distinct()
-    flagged = join_dimension(auctions.select("house_id", "item_id"), known, "item_id", "left")
+    flagged = auctions.select("house_id", "item_id").join(known, "item_id", "left")
     missing = F.col("_known").isNull()
     return flagged.groupBy("house_id").agg(
         F.count(F.lit(1)).alias("listings"),

@@ -1,7 +1,7 @@
 """Model jobs: train, compare, tune, explain and save the unit-price models.
 
 Trained models are kept below the work folder (``spark.checkpoint.dir``) under
-a name derived from the market folder, so scoring jobs load the model the
+a name derived from the market folder, the cutoff and the newest data, so scoring jobs load the model the
 training job saved instead of training again.
 """
 
@@ -26,10 +26,15 @@ from pyspark.sql.types import (
 from hammerprice.ml import price_models as pm
 from hammerprice.plans import analysis
 from hammerprice.session import new_work_dir, work_root
+from hammerprice.sources.tables import MarketTables
 
 
-def model_path(spark: SparkSession, root: str, name: str) -> str:
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+def model_path(spark: SparkSession, root: str, name: str, as_of: dt.datetime | None = None) -> str:
+    """Where the model of this market, cutoff and state of the data is saved: new data leads to a new model."""
+    tables = MarketTables(spark, root)
+    polls = tables.sightings.agg(F.max("snapshot_ts"), F.count(F.lit(1))).first()
+    state = (root.rstrip("/"), str(as_of), str(polls[0]), polls[1], tables.auctions.count())
+    digest = hashlib.sha1(repr(state).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/models/{name}-{digest}"
 
 
@@ -47,14 +52,14 @@ def fit_price_model(
     """Fit the boosted-tree price model on all labelled training rows and save it."""
     rows = rows if rows is not None else _training_rows(spark, root, as_of)
     model = pm.fit(pm.price_pipeline(pm.boosted_trees()), rows)
-    pm.save(model, model_path(spark, root, "boosted"))
+    pm.save(model, model_path(spark, root, "boosted", as_of))
     return model
 
 
 def price_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> PipelineModel:
     """The saved boosted-tree price model of this market, trained first if none is saved."""
     return pm.load_or_fit(
-        model_path(spark, root, "boosted"),
+        model_path(spark, root, "boosted", as_of),
         lambda: pm.fit(pm.price_pipeline(pm.boosted_trees()), _training_rows(spark, root, as_of)),
     )
 
@@ -63,7 +68,7 @@ def train_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None
     """Fit and save the boosted model, reload it, and score every labelled training row."""
     rows = pm.materialise(_training_rows(spark, root, as_of))
     fit_price_model(spark, root, as_of, rows)
-    reloaded = pm.load(model_path(spark, root, "boosted"))
+    reloaded = pm.load(model_path(spark, root, "boosted", as_of))
     return pm.predict(reloaded, rows, ["auction_id", pm.LABEL])
 
 
@@ -116,7 +121,7 @@ def _grid_scores(spark: SparkSession, root: str, as_of: dt.datetime | None):
     ranked = pm.rank_candidates(scores)
     best = ranked[0][0]
     model = pm.fit(pm.price_pipeline(pm.random_forest(*best)), rows)
-    pm.save(model, model_path(spark, root, "forest"))
+    pm.save(model, model_path(spark, root, "forest", as_of))
     rows.unpersist()
     return ranked
 
@@ -142,12 +147,10 @@ def tune_forest_grid(spark: SparkSession, root: str, as_of: dt.datetime | None =
 
 def tuned_forest(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> PipelineModel:
     """The saved best forest of the grid search, searching first if none is saved."""
-    path = model_path(spark, root, "forest")
-    try:
-        return pm.load(path)
-    except Exception:  # not searched yet for this market
+    path = model_path(spark, root, "forest", as_of)
+    if not pm.is_saved(path):
         _grid_scores(spark, root, as_of)
-        return pm.load(path)
+    return pm.load(path)
 
 
 def feature_importances(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -162,12 +165,12 @@ def feature_importances(spark: SparkSession, root: str, as_of: dt.datetime | Non
 
 
 def model_roundtrip(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Save the price model to a fresh folder, reload it, and score training rows with both copies."""
-    before = price_model(spark, root, as_of)
+    """Fit the price model, save it to a fresh folder, reload it, and score training rows with both."""
+    rows = pm.materialise(_training_rows(spark, root, as_of))
+    before = pm.fit(pm.price_pipeline(pm.boosted_trees()), rows)
     path = new_work_dir(spark, "model-roundtrip")
     pm.save(before, path)
     after = pm.load(path)
-    rows = _training_rows(spark, root, as_of)
     scored = before.transform(rows).select(
         "auction_id", *pm.PRICE_FEATURES, F.col("prediction").alias("prediction_before")
     )

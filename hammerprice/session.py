@@ -45,6 +45,9 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_local_roots: dict[str, str] = {}  # temporary folders of local sessions, by application
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -53,19 +56,25 @@ def work_root(spark: SparkSession) -> str:
     object store) and must be configured. Only a local-mode session, whose
     executors share one machine, gets a temporary folder when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(spark.sparkContext.applicationId)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
             )
         root = tempfile.mkdtemp(prefix="hammerprice-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _local_roots[spark.sparkContext.applicationId] = root
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that ``path`` names."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the work root (not created here)."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from hammerprice.functions.joins import join_dimension
 from hammerprice.functions.money import gold_price
 from hammerprice.operators.entries import priced_entries, valid_entries
 
@@ -50,7 +49,7 @@ class UnderpricedAlerts:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{batch_id:012d}"
         priced = priced_entries(valid_entries(batch)).where(F.col("buyout_price") > 0)
-        below = join_dimension(priced, self.vendor, "item_id", "inner").where(
+        below = priced.join(self.vendor, "item_id", "inner").where(
             F.col("unit_price") < F.col("sell_price")
         )
         fresh = below.select("auction_id", "snapshot_ts", "house_id", "item_id", "unit_price", "sell_price")

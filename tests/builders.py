@@ -29,7 +29,7 @@ def auction(listing, item=10, buyout_gold=1, buyout_silver=0, qty=1, time_left="
             first_seen or ts(2), house)
 
 
-def catalog_row(item, name="Peacebloom", sell_gold=0, sell_silver=5, item_class="Trade Goods",
+def catalog_row(item, name="Dawnroot", sell_gold=0, sell_silver=5, item_class="Trade Goods",
                 subclass="Herb", quality="Common", equippable=False):
     return (item, name, quality, 10, 1, item_class, subclass, 0, 20, sell_gold, sell_silver, 0, equippable, True)
 

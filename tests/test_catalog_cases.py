@@ -91,3 +91,14 @@ def test_backfill_rounds_follow_positions(spark):
     expected = {item: p // 200 + 1 for p, item in enumerate(missing) if item % 3 != 0}
     assert {r.item_id: r.round for r in got} == expected
     assert max(expected.values()) == 3
+
+
+def test_only_one_whole_json_object_is_well_formed(spark):
+    from hammerprice.operators.catalog import _is_single_json_object
+
+    # made-up bodies, most of them broken on purpose
+    cases = {'{"a": 1}': True, ' {"a": {"b": [1]}} ': True, "{}": True, '{"a": NaN}': False, '{"a": 1} x': False, '{"a": 1}{}': False,
+             "[1]": False, "7": False, "": False, '{"a": 1': False, '{"a":' * 3000 + "1" + "}" * 3000: False}
+    rows = spark.createDataFrame(list(cases.items()), "body string, want boolean")
+    got = rows.select("body", "want", _is_single_json_object(rows.body).alias("got")).collect()
+    assert [(r.body[:20], r.got) for r in got] == [(r.body[:20], r.want) for r in got]

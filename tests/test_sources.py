@@ -58,3 +58,24 @@ def test_price_requests_from_csv(spark):
         fh.write("request_id,house_id,item_id,quantity\n1,7,25,5\n2,7,,1\n3,7,-1,\n")
     rows = sorted(read_price_requests(spark, folder).collect())
     assert [tuple(r) for r in rows] == [(1, 7, 25, 5), (2, 7, None, 1), (3, 7, -1, None)]
+
+
+def test_one_mistyped_field_spoils_only_itself(spark):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    listing = {"item": {"id": 5}, "bid": 1, "buyout": 2, "quantity": 1, "time_left": "LONG"}
+    doc = {"doc_id": 4, "house_id": 7, "snapshot_ts": "2026-03-09T02:00:00Z", "landed_ts": "2026-03-09T02:01:00Z",
+           "auctions": [listing | {"id": i, "quantity": "many" if i == 2 else 1} for i in range(5)]}
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(doc) + "\n")
+    entries, unreadable = read_snapshot_documents(spark, folder)
+    assert sorted((r.id, r.quantity, r.item.id) for r in entries.collect()) == [(i, None if i == 2 else 1, 5) for i in range(5)]
+    assert unreadable.count() == 0
+
+
+def test_csv_keeps_outer_spaces(spark):
+    from hammerprice.sources.csv_files import read_csv, write_csv
+
+    rows = spark.createDataFrame([(1, "  two before"), (2, "one after "), (3, " "), (4, ""), (5, None)], "id int, name string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/rows"
+    write_csv(rows, path)
+    assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
