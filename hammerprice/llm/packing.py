@@ -12,10 +12,10 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.llm.common import WORD_PATTERN, word_count
+from hammerprice.llm.common import WORD_PATTERN, read_corpus, word_count
 
 CAPACITY_WORDS = 2048
 GROUP_WORDS = 1_500_000  # texts packed by one task at a time
@@ -86,3 +86,8 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "
         )
 
     return pieces.groupBy("group").applyInPandas(pack, PACKED_SCHEMA)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents of a corpus folder as packed training sequences."""
+    return pack_texts(read_corpus(spark, root, "documents"))
