@@ -16,6 +16,7 @@ from hammerprice.operators.history import FIRST_SEEN_PARTS
 
 ITEM_KEYS = ["house_id", "item_id"]
 HOUR_KEYS = ITEM_KEYS + FIRST_SEEN_PARTS
+LABELLED_INPUT = ["auction_id", *HOUR_KEYS, "quantity", "unit_price", "sold"]  # what training_set reads
 TRAINING_COLUMNS = [
     "auction_id",
     "house_id",

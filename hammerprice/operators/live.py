@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.functions.money import gold_price
 from hammerprice.operators.entries import priced_entries, valid_entries
+from hammerprice.session import work_root
 
 LIVE_COLUMNS = [
     "auction_id",
@@ -32,11 +33,16 @@ def live_listings(entries: DataFrame) -> DataFrame:
     """Priced listings of each house's newest snapshot that have a buyout.
 
     The newest snapshot wins however late it landed. Copies of a listing (a
-    repeated entry, a document landed twice) collapse to one row. The per-house
-    maximum is a tiny aggregate; adaptive execution broadcasts it at run time.
+    repeated entry, a document landed twice) collapse to one row. The houses' newest
+    polls are found first, so that the scan for listings skips everything
+    older than the least recent of them.
     """
     valid = valid_entries(entries)
-    newest = valid.join(newest_snapshots(valid), ["house_id", "snapshot_ts"], "left_semi")
+    work_root(entries.sparkSession)
+    polls = newest_snapshots(valid).checkpoint()
+    oldest = polls.agg(F.min(F.unix_micros("snapshot_ts"))).first()[0]
+    recent = valid.where(F.col("snapshot_ts") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+    newest = recent.join(polls, ["house_id", "snapshot_ts"], "left_semi")
     return (
         priced_entries(newest)
         .where(F.col("buyout_price") > 0)

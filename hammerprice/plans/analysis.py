@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.functions.ranking import first_rows
 from hammerprice.operators import approx, features, history, summaries
-from hammerprice.session import use_utc
+from hammerprice.session import new_work_dir, use_utc
 from hammerprice.sources.tables import MarketTables
 
 
@@ -58,8 +58,13 @@ def labelled_listings(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 
 def training_set(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Sold listings with their three price features: the model training rows."""
-    return features.training_set(labelled_of(spark, root, as_of))
+    """Sold listings with their three price features: the model training rows.
+
+    The labelled listings are written once, as both the features and the rows come from them.
+    """
+    path = new_work_dir(spark, "labelled-listings")
+    labelled_of(spark, root, as_of).select(*features.LABELLED_INPUT).write.parquet(path)
+    return features.training_set(spark.read.parquet(path))
 
 
 def historical_price(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -47,3 +47,14 @@ def test_median_queries_never_gather_into_one_partition(spark):
                 analysis.training_set, analysis.describe_listings, ingest.live_competitor_prices]:
         plan = _formatted(job(spark, root))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_live_market_skips_older_polls(spark):
+    plan = _formatted(ingest.live_listings(spark, data_root("sf0.001")))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 1 and "GreaterThanOrEqual(snapshot_ts," in pushed[0]
+
+
+def test_training_rows_read_the_listings_once(spark):
+    plan = _formatted(analysis.training_set(spark, data_root("sf0.001")))
+    assert "auctions.parquet" not in plan and "labelled-listings" in plan
