@@ -33,6 +33,7 @@ SEED = 20260309
 # Depth of forest trees. The original forests grew without a depth limit;
 # MLlib needs an explicit one (at most 30), and 10 levels fit these four features.
 FOREST_MAX_DEPTH = 10
+SPLIT_BINS = 256  # candidate splits of a feature; prices span orders of magnitude
 FIT_PARALLELISM = 8
 
 
@@ -75,6 +76,7 @@ def boosted_trees(max_iter: int = 100, max_depth: int = 6, step_size: float = 0.
         maxIter=max_iter,
         maxDepth=max_depth,
         stepSize=step_size,
+        maxBins=SPLIT_BINS,
         seed=SEED,
         cacheNodeIds=True,
         checkpointInterval=10,
@@ -96,6 +98,7 @@ def random_forest(
         featureSubsetStrategy=strategy,
         bootstrap=bootstrap,
         maxDepth=max_depth,
+        maxBins=SPLIT_BINS,
         seed=SEED,
         cacheNodeIds=True,
     )
