@@ -35,6 +35,7 @@ MIN_PERCENT = 75
 MATCHES = (1, 2, 4, 8)  # how many prefix shingles a text may ask a candidate to share
 COMPARISON_COST = 20.0  # of verifying a candidate, in units of one more prefix shingle
 COUNTERS = 1 << 20  # hashed frequency counters; their size does not depend on the corpus
+PARITY_BITS = 512  # of the summary that bounds the overlap of two sets
 _PIECES = 256  # the counters travel in so many pieces
 _FILTER_BITS = 1 << 23
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -141,6 +142,12 @@ def _prefix(own: np.ndarray, common: np.ndarray) -> tuple[int, np.ndarray]:
     return best[1], own[order[: best[2]]]
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITY_BITS`` hash ranges holds an odd number of a set's shingles, as 64-bit words."""
+    odd = np.bincount((own >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _write_prefixes(docs: DataFrame, path: str) -> None:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -151,10 +158,11 @@ def _write_prefixes(docs: DataFrame, path: str) -> None:
                 own = shingles(text)
                 m, prefix = _prefix(own, common.value) if len(own) else (0, own)
                 digest = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
-                rows.append((doc_id, len(own), digest, m, (prefix >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "m", "prefix"])
+                rows.append((doc_id, len(own), digest, m, (prefix >> np.uint64(32)).astype(np.uint32).view(np.int32), _parity(own)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "m", "prefix", "parity"])
 
-    docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id bigint, n int, digest bigint, m int, prefix array<int>").write.parquet(path)
+    schema = "doc_id bigint, n int, digest bigint, m int, prefix array<int>, parity array<bigint>"
+    docs.select("doc_id", "text").mapInPandas(prefixes, schema).write.parquet(path)
 
 
 def _bit(ids: np.ndarray) -> np.ndarray:
@@ -241,10 +249,12 @@ def link_texts(docs: DataFrame) -> DataFrame:
         links = links.union(_verified(docs, often.where("hits * 20 >= n" if groups is None else "hits * 100 >= n").select("a", "b").checkpoint())).checkpoint()
         groups = connected_components(links)
 
-    left = _across(shared, groups)
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", "group", "n", "m", "room")]) for s in "ab")
+    # a doc_id with several texts gets no parity, and so is never ruled out by it
+    parity = firsts.groupBy("doc_id").agg(F.when(F.count(F.lit(1)) == 1, F.first("parity")).alias("parity"))
+    left = _across(shared, groups).join(parity, "doc_id")
+    a, b = (left.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", "group", "n", "m", "room", "parity")]) for s in "ab")
     pairs = (
-        a.join(b, "shingle").where((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_group") != F.col("b_group")) & _may_link("a_", "b_"))
+        a.join(b, "shingle").where((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_group") != F.col("b_group")) & _may_link("a_", "b_") & _parity_allows("a_", "b_"))
         .groupBy(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("hits"), F.first(F.least("a_m", "b_m")).alias("m"))
         .where("hits >= m").select("a", "b").checkpoint()
@@ -261,6 +271,13 @@ def _may_link(a: str, b: str) -> Column:
     return most * (100 + MIN_PERCENT) >= (F.col(f"{a}n") + F.col(f"{b}n")) * MIN_PERCENT
 
 
+def _parity_allows(a: str, b: str) -> Column:
+    """Whether two texts can be similar enough by their parities: each range that differs holds a shingle of only one."""
+    differing = sum((F.bit_count(F.get(f"{a}parity", F.lit(i)).bitwiseXOR(F.get(f"{b}parity", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    possible = differing * (100 + MIN_PERCENT) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (100 - MIN_PERCENT)
+    return F.coalesce(possible, F.lit(True))
+
+
 def _across(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     """The shared shingles whose texts are not all in one group yet, with each text's group."""
     if groups is None:

@@ -80,6 +80,18 @@ def test_near_duplicate_texts(spark):
     assert ngram_join.link_texts(_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_texts_that_mostly_repeat_one_passage(spark):
+    # made-up texts around the limit: one passage, then 0 to 19 words of their own, some of them shared by a few texts
+    passage = [f"p{i}" for i in range(50)]
+    words = {i: passage + [f"o{i % 9 if i % 4 else i}x{j}" for j in range(i * 7 % 20)] for i in range(120)}
+    sets = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in words.items()}
+    root = {i: i for i in sets}
+    for _ in sets:
+        root = {i: min(root[j] for j, t in sets.items() if 100 * len(s & t) >= 75 * len(s | t)) for i, s in sets.items()}
+    got = {r.doc_id: r.component_id for r in ngram_join.link_texts(_docs(spark, [(i, " ".join(w), "a") for i, w in words.items()])).collect()}
+    assert got == root and len(set(root.values())) > 1
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(60, 8))
