@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.llm.common import WORD_PATTERN, read_corpus, word_count
+from hammerprice.llm.common import WORD_PATTERN, broadcast_if_small, read_corpus, word_count
+from hammerprice.llm.ngram_join import link_texts
 
 CAPACITY_WORDS = 2048
 GROUP_WORDS = 1_500_000  # texts packed by one task at a time
@@ -88,6 +89,18 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "
     return pieces.groupBy("group").applyInPandas(pack, PACKED_SCHEMA)
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id, text``) with ``cluster``: equal for texts that are near-duplicates, whatever their ids and sources.
+
+    Rows with the same doc_id are in one cluster. A text without a doc_id goes by its hash.
+    """
+    node = F.coalesce("doc_id", F.xxhash64("text"))
+    linked = link_texts(docs.select(node.alias("doc_id"), "text")).where("doc_id != component_id")
+    moved = broadcast_if_small(linked.select(F.col("doc_id").alias("_node"), "component_id").distinct().checkpoint())
+    return docs.join(moved, node == F.col("_node"), "left").select(*[docs[c] for c in docs.columns], F.coalesce("component_id", node).alias("cluster"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents of a corpus folder as packed training sequences."""
-    return pack_texts(read_corpus(spark, root, "documents"))
+    """All documents of a corpus folder as packed training sequences, none with two near-duplicates."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "source", "text")
+    return pack_texts(with_clusters(docs), cluster="cluster")

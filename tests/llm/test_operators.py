@@ -130,6 +130,22 @@ def test_packing_respects_room_and_conflicts(spark):
     assert packing.pack_texts(_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_packing_keeps_copies_apart(spark):
+    # made-up texts: 12 groups of an original, an exact copy, an edited copy and a copy without an id, each of another source
+    rows = []
+    for g in range(12):
+        words = [f"g{g}w{i}" for i in range(60)]
+        texts = [words, words, [*words[:-1], "edited"], words]
+        rows += [(None if k == 3 else 100 * k + g, " ".join(t), f"s{g}-{k}") for k, t in enumerate(texts)]
+    root = tempfile.mkdtemp(prefix="packing-")
+    _docs(spark, rows).write.parquet(f"{root}/documents.parquet")
+    got = packing.packed_documents(spark, root).collect()
+    assert sum(r.n_words for r in got) == 60 * len(rows)
+    for r in got:
+        groups = [t.split("w")[0] for t in r.text.split("\n\n")]
+        assert len(set(groups)) == len(groups)
+
+
 @pytest.mark.parametrize("n", [1, 5, 2048, 2049, 30000])
 def test_entropy_coding_round_trip(n):
     ids = np.random.default_rng(n).zipf(1.3, n) % 49408
