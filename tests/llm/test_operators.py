@@ -70,6 +70,21 @@ def test_fingerprints(spark):
     assert near[0] == near[3] == 1 and near[1] > 0.9 and near[2] == near[4] == 0 and got[4] == got[5] == "" and got[6]
 
 
+def test_passages_of_long_texts(spark):
+    own = [[f"{t}{i}" for i in range(20000)] for t in "ab"]
+    common = [f"c{i}" for i in range(100)]
+    a, b = own[0][:5000] + common + own[0][5000:], own[1][:12000] + common + own[1][12000:]
+    pairs = [(1, a, b), (2, a, own[1]), (3, ["x"] * 3000, ["x"] * 2000), (4, [], a), (5, common, common[:50] + ["new"] + common[51:])]
+    rows = spark.createDataFrame([(i, " ".join(x), " ".join(y)) for i, x, y in pairs], "id int, a string, b string")
+    found = rows.select("id", fingerprints.anchors(F.col("a")).alias("a"), fingerprints.anchors(F.col("b")).alias("b"))
+    got = {r.id: r.p for r in found.select("id", fingerprints.passages(F.col("a"), F.col("b")).alias("p")).collect()}
+    assert len(got[1]) == 1 and got[1][0].other_start - got[1][0].start == 7000 and got[1][0].n_anchors >= 50
+    assert 5000 <= got[1][0].start <= 5002 and 5095 <= got[1][0].last <= 5097
+    assert got[2] == got[4] == []
+    assert sum(p.n_anchors for p in got[3]) == 1998
+    assert len(got[5]) == 1 and got[5][0].start == got[5][0].other_start
+
+
 def test_near_duplicate_texts(spark):
     base = [f"w{i}" for i in range(80)]
     edited = base[:40] + ["new"] + base[41:]
