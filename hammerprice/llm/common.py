@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hammerprice.session import new_work_dir
+
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -25,6 +27,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own, written to the work folder so that it stays fixed."""
+    path = new_work_dir(docs.sparkSession, "keyed-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def word_count(text: str):
     """Number of words of a text column; null and blank texts have none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hammerprice.llm.common import WORD_PATTERN, broadcast_if_small, read_corpus, word_count
+from hammerprice.llm.common import WORD_PATTERN, broadcast_if_small, read_corpus, with_row_keys, word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)  # by the order of the sources' names, again and again
 MAX_REPEATS = 3
@@ -53,11 +53,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return rated.select("source", "source_no", "n_docs", "source_size", target.alias("target"))
 
 
-def _stream_positions(docs: DataFrame) -> DataFrame:
+def _stream_positions(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Add ``start``: the words of its source's stream that come before each document."""
     buckets = F.ceil(F.sqrt("n_docs")).cast("long")
     placed = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), buckets))
-    inside = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size")
+    inside = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", *keys)
     running = placed.withColumn("end", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     shift = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("words")).select(
@@ -113,6 +113,7 @@ def mix_sources(
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = 0,
+    keys: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Mix ``docs`` (``doc_id, source, size``, a row for each document, size in words).
 
@@ -123,14 +124,15 @@ def mix_sources(
     from 0 inside the document. A document is cut where a block ends.
 
     The result depends on the rows alone, not on their order or partitioning.
-    Rows may repeat: each is a document of its own. Null sources are one source,
+    Rows may repeat: each is a document of its own. ``keys`` names further columns that
+    tell such rows apart; the first table keeps them. Null sources are one source,
     documents without words give no span, and an empty table gives two empty ones.
     """
     sources = broadcast_if_small(source_targets(docs, weights, max_repeats).checkpoint())
     known = docs.join(sources, docs["source"].eqNullSafe(sources["source"])).select(
-        docs["doc_id"], docs["size"], "source_no", "n_docs", "source_size", "target"
+        docs["doc_id"], docs["size"], *[docs[k] for k in keys], "source_no", "n_docs", "source_size", "target"
     )
-    placed = _stream_positions(known).drop("n_docs")
+    placed = _stream_positions(known, keys).drop("n_docs")
     end = F.col("start") + F.col("size")
     pieces = (
         placed.where("size > 0")
@@ -161,13 +163,16 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
     A document that a block holds whole keeps its text; of others, each row has the words that
     one slot takes. All other columns keep their values, ``n_chars`` counts the new text.
+    Rows with the same doc_id or none are documents of their own.
     """
-    placed, spans = mix_sources(docs.select("doc_id", "source", word_count("text").alias("size")))
-    named = spans.join(placed.where("size > 0").select("doc_id", "size", "source_no", "start"), ["source_no", "start"])
+    rows = with_row_keys(docs)
+    sizes = rows.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("_text"), "_row")
+    placed, spans = mix_sources(sizes, keys=("_text", "_row"))
+    named = spans.join(placed.where("size > 0").select("_row", "size", "source_no", "start"), ["source_no", "start"])
     span = F.struct("size", "first_word", "n_words").alias("_span")  # one name, so that columns of docs cannot clash
-    used = named.select("doc_id", span)
+    used = named.select("_row", span)
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_span.first_word").cast("int") + 1, F.col("_span.n_words").cast("int")), "")
     text = F.when(F.col("_span.n_words") == F.col("_span.size"), F.col("text")).otherwise(part)
-    mixed = docs.join(used, "doc_id").withColumn("text", text)
+    mixed = rows.join(used, "_row").withColumn("text", text)
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

@@ -134,6 +134,12 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed_texts(_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_mix_of_repeated_and_missing_ids(spark):
+    rows = [(None, "a b", "s"), (None, "c", "s"), (5, "d e f", "s"), (5, "d e f", "s"), (5, "g h i", "s"), (6, "j", "s"), (7, None, "s")]
+    got = mixing.mixed_texts(_docs(spark, rows)).collect()  # one source gives each of its words once
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t, _ in rows if t)
+
+
 def test_packing_respects_room_and_conflicts(spark):
     rows = [(i, f"d{i} " * (1 + i % 30), f"s{i % 7}") for i in range(200)] + [(3, "d3 " * 4, "s3"), (900, "long " * 130, "s9"), (901, None, "s1"), (902, "x", None)]
     got = packing.pack_texts(_docs(spark, rows), capacity=50).collect()
