@@ -7,9 +7,10 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hammerprice.llm import mixing, ngram_join, packing, quality, toxicity
-from hammerprice.llm.common import read_corpus
+from hammerprice.llm.common import read_corpus, with_row_keys
 from hammerprice.session import new_work_dir
 
 
@@ -26,9 +27,18 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    repeats = ngram_join.link_texts(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Each row counts by its text: of rows that repeat a document one stays, and of copies without an id
+    one stays if no copy has an id. Texts without words are a group if they have the same id or none.
+    """
+    rows = with_row_keys(docs)
+    groups = ngram_join.link_texts(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    named = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash")).join(groups, "_row")
+    worded = F.col("n_shingles") > 0
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row"))
+    kept = named.groupBy(F.when(worded, F.col("component_id")), F.when(~worded, F.col("doc_id"))).agg(first["_row"].alias("_row"))
+    return rows.join(kept.select("_row"), "_row").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

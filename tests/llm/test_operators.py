@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hammerprice.llm import chat_format, fingerprints, mixing, ngram_join, packing, quality, rans, token_files, toxicity, url_filter, vector_join
 from hammerprice.llm.components import connected_components
 
@@ -95,6 +96,15 @@ def test_near_duplicate_texts(spark):
     assert ngram_join.link_texts(_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = [" ".join(f"{t}{i}" for i in range(40)) for t in "abcd"]
+    rows = [(5, text[0], "s"), (5, text[0], "s"), (9, text[0] + " more", "t"), (None, text[0], "s"), (None, text[1], "s"), (None, text[1], "t"),
+            (5, text[2], "s"), (7, text[3], "s"), (8, None, "s"), (8, " ", "s"), (None, None, "s"), (None, "", "s")]
+    got = [(r.doc_id, (r.text or "").strip()) for r in corpus_pipeline.drop_near_duplicates(spark, _docs(spark, rows), "").collect()]
+    want = [(5, text[0]), (None, text[1]), (5, text[2]), (7, text[3]), (8, ""), (None, "")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_texts_that_mostly_repeat_one_passage(spark):
     # made-up texts around the limit: one passage, then 0 to 19 words of their own, some of them shared by a few texts
     passage = [f"p{i}" for i in range(50)]
