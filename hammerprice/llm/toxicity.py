@@ -27,7 +27,7 @@ FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 LABELLED_PER_CLASS = 3000  # documents of each class that the model is fitted on
 SHARED_BYTES = 16_000
-CLASS_BYTES = 4_000  # at least; more if the distinguishing words of a class need it
+CLASS_BYTES = 4_000
 PIECE = 5  # letters; also the shortest match of the compressor
 LEAST_Z, LEAST_RATIO, LEAST_DOCS = 5.0, 4.0, 3  # what makes a piece stand out in a class
 SAVINGS = (1, 2, 3, 4, 6)  # bytes saved in a window, counted from each of these thresholds
@@ -139,9 +139,10 @@ def train_classifier(texts: list[str], labels: np.ndarray, share: float) -> Comp
     words = [[set(_words(t)) for t, y, f in zip(texts, labels, fits) if f and y == c] for c in (0, 1)]
     plain = " ".join(" ".join(_words(t)) for t, y, f in zip(texts[:400], labels, fits) if f and y == 0).encode()
     shared, phrase = plain[:SHARED_BYTES], plain[-48:]
-    found = [(" " + " ".join(_standing_out(words[own], words[other])) + " ").encode("utf-8", "replace") for own, other in ((1, 0), (0, 1))]
-    room = max(CLASS_BYTES, *map(len, found))  # the same for both, so that neither compresses better by its size
-    tails = [plain[SHARED_BYTES : SHARED_BYTES + room - len(tail)] + tail for tail in found]
+    tails = []
+    for own, other in ((1, 0), (0, 1)):
+        tail = (" " + " ".join(_standing_out(words[own], words[other])) + " ").encode()[-CLASS_BYTES:]
+        tails.append(plain[SHARED_BYTES : SHARED_BYTES + CLASS_BYTES - len(tail)] + tail)
     model = CompressionClassifier(tails[0] + shared + phrase, tails[1] + shared + phrase, phrase)
     model.weights[0] = prior
     tested = [i for i in range(len(texts)) if not fits[i]]

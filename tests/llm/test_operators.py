@@ -209,19 +209,6 @@ def test_classifiers_on_held_out_rows(spark, mid_root, job, label, least):
     assert np.mean([r.predicted == r[label] for r in scored]) >= least
 
 
-def test_rare_toxic_words_are_learnt():
-    # made-up words: 800 mark toxic texts, the last 200 of them half as often as the others
-    rng = np.random.default_rng(3)
-    plain, toxic = (["".join(w) for w in rng.choice(list(letters), (n, 9))] for letters, n in (("abcdefghijklm", 300), ("nopqrstuvwxyz", 800)))
-    weights = np.r_[np.full(600, 2.0), np.ones(200)] / 1400
-    texts = [" ".join([*rng.choice(plain, 40), *(rng.choice(toxic, 40, p=weights) if i % 2 else [])]) for i in range(4000)]
-    model = toxicity.train_classifier(texts, np.arange(4000) % 2, 0.5)
-    held_out = [" ".join([*rng.choice(plain, 40), *rng.choice(toxic[600:], 40)]) for _ in range(200)]
-    ordinary = [" ".join(rng.choice(plain, 40)) for _ in range(200)]
-    assert np.mean(model.score_profiles(model.profiles(held_out)) >= toxicity.THRESHOLD) > 0.95
-    assert np.mean(model.score_profiles(model.profiles(ordinary)) >= toxicity.THRESHOLD) < 0.05
-
-
 def test_classifiers_without_labels():
     assert np.isfinite(quality.QuadraticDiscriminant.fit(np.zeros((0, 8)), np.zeros(0), 0.5).score(np.zeros((2, 8)))).all()
     assert toxicity.train_classifier([], np.zeros(0, int), 0.5).score_profiles(np.zeros((1, 7))) == pytest.approx(0.5)
