@@ -136,15 +136,16 @@ def cross_validate(
     candidates: dict[object, Callable[[], Pipeline]],
     k: int,
     parallelism: int = FIT_PARALLELISM,
-) -> dict[object, float]:
+) -> dict[object, float | None]:
     """Mean over ``k`` folds of the held-out MAE, per candidate pipeline.
 
-    Rows are persisted once; every (candidate, fold) fit is an independent
+    Folds without rows, or without rows outside them, do not count; null if none counts. Rows are persisted once; every (candidate, fold) fit is an independent
     Spark job submitted from a thread pool.
     """
     folded = materialise(with_folds(rows, k))
     try:
-        tasks = [FoldTask(key, make, fold) for key, make in candidates.items() for fold in range(k)]
+        filled = sorted(row["fold"] for row in folded.select("fold").distinct().collect())
+        tasks = [FoldTask(key, make, fold) for key, make in candidates.items() for fold in filled if len(filled) > 1]
 
         def run(task: FoldTask) -> tuple[object, float]:
             train = folded.where(F.col("fold") != task.fold)
@@ -156,10 +157,10 @@ def cross_validate(
             results = list(pool.map(run, tasks))
     finally:
         folded.unpersist()
-    scores: dict[object, list[float]] = {}
+    scores: dict[object, list[float]] = {key: [] for key in candidates}
     for key, mae in results:
-        scores.setdefault(key, []).append(mae)
-    return {key: sum(v) / len(v) for key, v in scores.items()}
+        scores[key].append(mae)
+    return {key: sum(v) / len(v) if v else None for key, v in scores.items()}
 
 
 def materialise(rows: DataFrame) -> DataFrame:

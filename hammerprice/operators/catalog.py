@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hammerprice.functions.json_text import is_json_object
 from hammerprice.functions.money import copper_gold, copper_silver
 from hammerprice.functions.ranking import with_positions
 from hammerprice.schemas import ITEM_CATALOG, ITEM_DOCUMENT_BODY
@@ -39,21 +40,6 @@ def missing_items(auctions: DataFrame, items: DataFrame, limit: int | None = LOO
     return ids.limit(limit) if limit is not None else ids
 
 
-def _is_single_json_object(body: Column) -> Column:
-    """True when the whole text is exactly one JSON object (nothing trailing, nothing cut off).
-
-    Spark's JSON functions ignore what follows the first value. Put into an array
-    and into an object of one key, a text with anything more gives other lengths or no JSON at all.
-    """
-    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), body, F.lit("}"))))
-    return (
-        F.json_object_keys(body).isNotNull()
-        & (F.coalesce(in_array, F.lit(0)) == 1)
-        & (F.coalesce(in_object, F.lit(0)) == 1)
-    )
-
-
 def _any_required_missing(doc: Column) -> Column:
     missing = F.lit(False)
     for path in REQUIRED_FIELDS:
@@ -75,7 +61,7 @@ def classify_item_docs(docs: DataFrame) -> DataFrame:
     ok_status = (F.col("status") == 200) & F.col("body").isNotNull()
     reason = (
         F.when(~ok_status | F.col("status").isNull(), F.lit("http_status"))
-        .when(~_is_single_json_object(F.col("body")), F.lit("malformed"))
+        .when(~is_json_object("body"), F.lit("malformed"))
         .when(_any_required_missing(F.col("doc")), F.lit("incomplete"))
     )
     return parsed.withColumn("reason", reason)
@@ -131,18 +117,11 @@ def backfill_items(
     return usable_item_rows(docs.join(looked_up, "item_id", "left_semi")).select(*CATALOG_COLUMNS)
 
 
-def backfill_rounds(
-    auctions: DataFrame, items: DataFrame, docs: DataFrame, batch: int = LOOKUP_BATCH
-) -> DataFrame:
-    """Every catalog row the repeated backfill adds, with the round that adds it.
+def lookup_rounds(missing: DataFrame, batch: int = LOOKUP_BATCH) -> DataFrame:
+    """``item_id, round`` for missing ids looked up in ascending runs of ``batch``.
 
-    Round r looks up the r-th run of ``batch`` missing ids in ascending order
-    and failed ids are never retried, so an id's round follows from its
-    position p among all missing ids: ``(p - 1) // batch + 1``. Positions are
-    computed with a distributed range sort rather than one global window.
+    Failed ids are never retried, so an id's round follows from its position p among all missing
+    ids: ``(p - 1) // batch + 1``. Positions come from a distributed range sort, not from one global window.
     """
-    positioned = with_positions(missing_item_ids(auctions, items), "item_id", "position")
-    rounds = positioned.select(
-        "item_id", (F.floor((F.col("position") - 1) / batch) + 1).cast("int").alias("round")
-    )
-    return usable_item_rows(docs).join(rounds, "item_id", "inner").select(*CATALOG_COLUMNS, "round")
+    positioned = with_positions(missing, "item_id", "position")
+    return positioned.select("item_id", (F.floor((F.col("position") - 1) / batch) + 1).cast("int").alias("round"))

@@ -144,3 +144,22 @@ def cross_house_price_spread(hist: DataFrame) -> DataFrame:
             F.when(F.col("min_price") != 0, F.col("max_price") / F.col("min_price")).alias("spread_ratio"),
         )
     )
+
+
+def sell_through_by_price_level(labelled: DataFrame) -> DataFrame:
+    """Per house and price level: listings, sold listings and their share.
+
+    The level is the asking price in percent of the item's usual one, the median of all its listings in
+    the house, to the nearest ten with halves up. The ratio is rounded to 6 decimals first and then kept as an
+    exact decimal, so that 1.05 is at 110 and 1.049999 at 100.
+    """
+    priced = labelled.where(F.col("unit_price") > 0).select(*ITEM_KEYS, "unit_price", "sold")
+    usual = exact_median(priced, ITEM_KEYS, "unit_price", name="usual_price")
+    ratio = F.round(F.col("unit_price") / F.col("usual_price"), 6).cast("decimal(30,6)")
+    level = (F.floor(ratio * 10 + F.lit("0.5").cast("decimal(2,1)")).cast("long") * 10).alias("price_level")
+    return (
+        priced.join(usual, ITEM_KEYS)
+        .groupBy("house_id", level)
+        .agg(F.count(F.lit(1)).alias("listings"), F.count_if("sold").alias("sold_listings"))
+        .withColumn("sell_through", F.col("sold_listings") / F.col("listings"))
+    )

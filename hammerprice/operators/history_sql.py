@@ -200,3 +200,14 @@ SELECT house_id, first_seen_hour, count(*) AS listings, count(*) FILTER (WHERE s
        (count(*) FILTER (WHERE sold))::DOUBLE / count(*) AS sold_share
 FROM labelled GROUP BY house_id, first_seen_hour
 """
+
+SELL_THROUGH_BY_PRICE_LEVEL_SQL = LISTING_HISTORY_CTE + """
+, priced AS (
+  SELECT house_id, sold,
+         round(unit_price / quantile_cont(unit_price, 0.5) OVER (PARTITION BY house_id, item_id), 6)::DECIMAL(30, 6) AS ratio
+  FROM labelled WHERE unit_price > 0
+)
+SELECT house_id, floor(ratio * 10 + 0.5::DECIMAL(2, 1))::BIGINT * 10 AS price_level, count(*) AS listings,
+       count(*) FILTER (WHERE sold) AS sold_listings, count(*) FILTER (WHERE sold) / count(*) AS sell_through
+FROM priced GROUP BY ALL
+"""

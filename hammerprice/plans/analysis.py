@@ -158,3 +158,8 @@ def approx_price_quartiles_by_class(spark: SparkSession, root: str, as_of: dt.da
 def sold_share_by_hour(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Share of labelled listings guessed sold per house and hour of day first seen."""
     return summaries.sold_share_by_hour(labelled_of(spark, root, as_of))
+
+
+def sell_through_by_price_level(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How the share of listings that sell falls as the asking price rises above the item's usual one."""
+    return features.sell_through_by_price_level(labelled_of(spark, root, as_of))

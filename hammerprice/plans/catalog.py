@@ -1,10 +1,11 @@
-"""Catalog jobs: which items to look up, and the rows their lookups give."""
+"""Catalog jobs: which items to look up, and storing the rows their lookups give."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import catalog
+from hammerprice.plans.ingest import LANDED, store_beside
 from hammerprice.sources.tables import MarketTables
 
 
@@ -15,17 +16,21 @@ def missing_items(spark: SparkSession, root: str, limit: int | None = catalog.LO
 
 
 def item_doc_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Landed item lookups that cannot become catalog rows, with the reason."""
-    return catalog.item_doc_rejects(MarketTables(spark, root).item_docs)
+    """Quarantine the landed item lookups that cannot become catalog rows, with the reason."""
+    store = store_beside(spark, root)
+    store.quarantine_item_docs(MarketTables(spark, root).item_docs, LANDED)
+    return store.batch("item_doc_rejects", LANDED)
 
 
 def backfill_items(spark: SparkSession, root: str, limit: int | None = catalog.LOOKUP_BATCH) -> DataFrame:
-    """Catalog rows for up to ``limit`` missing ids from their landed lookups."""
-    t = MarketTables(spark, root)
-    return catalog.backfill_items(t.auctions, t.item_catalog, t.item_docs, limit)
+    """Add catalog rows for up to ``limit`` missing ids from their landed lookups; the rows added."""
+    store = store_beside(spark, root)
+    store.backfill_items(MarketTables(spark, root).item_docs, LANDED, limit)
+    return store.batch("item_catalog", LANDED)
 
 
 def backfill_until_complete(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalog row repeated backfill rounds add, with the round that adds it."""
-    t = MarketTables(spark, root)
-    return catalog.backfill_rounds(t.auctions, t.item_catalog, t.item_docs)
+    """Add every catalog row that repeated lookup rounds find; the rows with the round that added each."""
+    store = store_beside(spark, root)
+    store.backfill_until_complete(MarketTables(spark, root).item_docs, LANDED)
+    return store.batch("item_catalog", LANDED).join(store.batch("backfill_tried", LANDED), "item_id")

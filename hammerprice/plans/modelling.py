@@ -7,6 +7,7 @@ training job saved instead of training again.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
@@ -24,8 +25,11 @@ from pyspark.sql.types import (
 )
 
 from hammerprice.ml import price_models as pm
+from hammerprice.operators import features, history
 from hammerprice.plans import analysis
-from hammerprice.session import new_work_dir, work_root
+from hammerprice.plans.ingest import LANDED, grown_store
+from hammerprice.session import build_session, new_work_dir, work_root
+from hammerprice.sources.store import ListingStore
 from hammerprice.sources.tables import MarketTables
 
 
@@ -33,7 +37,8 @@ def model_path(spark: SparkSession, root: str, name: str, as_of: dt.datetime | N
     """Where the model of this market, cutoff and state of the data is saved: new data leads to a new model."""
     tables = MarketTables(spark, root)
     polls = tables.sightings.agg(F.max("snapshot_ts"), F.count(F.lit(1))).first()
-    state = (root.rstrip("/"), str(as_of), str(polls[0]), polls[1], tables.auctions.count())
+    known = tables.item_catalog.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("item_id"))).first()
+    state = (root.rstrip("/"), str(as_of), str(polls[0]), polls[1], tables.auctions.count(), *known)
     digest = hashlib.sha1(repr(state).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/models/{name}-{digest}"
 
@@ -72,6 +77,37 @@ def train_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None
     return pm.predict(reloaded, rows, ["auction_id", pm.LABEL])
 
 
+def fit_on_store(store: ListingStore, as_of: dt.datetime, path: str) -> DataFrame:
+    """Fit the boosted model anew on everything in ``store``, save it at ``path`` and score its training rows.
+
+    The store is read in place. Models saved elsewhere stay as they are.
+    """
+    spark = store.spark
+    listings = history.labelled_listings(history.listing_history(store.auctions(), store.sightings(), store.items(), as_of))
+    labelled = new_work_dir(spark, "labelled-listings")
+    listings.select(*features.LABELLED_INPUT).write.parquet(labelled)
+    rows = pm.materialise(features.training_set(spark.read.parquet(labelled)).where(F.col(pm.LABEL).isNotNull()))
+    pm.save(pm.fit(pm.price_pipeline(pm.boosted_trees()), rows), path)
+    return pm.predict(pm.load(path), rows, features.TRAINING_COLUMNS)
+
+
+def retrain_price_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Store all landed snapshots and items beside the market, then fit and save a model on the grown store."""
+    store = grown_store(spark, root)
+    store.backfill_until_complete(MarketTables(spark, root).item_docs, LANDED)
+    as_of = as_of or analysis.store_clock(store.sightings())
+    return fit_on_store(store, as_of, new_work_dir(spark, "models/retrained"))
+
+
+def cross_validate_boosted_model(spark: SparkSession, root: str, as_of: dt.datetime | None = None, folds: int = 5) -> DataFrame:
+    """Cross-validated error of the boosted model over all training rows, each scored by a model that has not seen it."""
+    rows = pm.materialise(_training_rows(spark, root, as_of))
+    mae = pm.cross_validate(rows, {"boosted": lambda: pm.price_pipeline(pm.boosted_trees())}, folds)["boosted"]
+    return rows.agg(F.count(F.lit(1)).alias("training_rows")).select(
+        "training_rows", F.lit(folds).alias("folds"), F.lit(mae).cast("double").alias("mae")
+    ).withColumn("neg_mae", -F.col("mae"))
+
+
 def compare_price_models(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Cross-validated MAE of least squares (3 folds), a forest and boosted trees (5 folds) on the sample."""
     rows = pm.materialise(_sample_rows(spark, root, as_of))
@@ -177,3 +213,18 @@ def model_roundtrip(spark: SparkSession, root: str, as_of: dt.datetime | None =
     return after.transform(scored).select(
         "auction_id", "prediction_before", F.col("prediction").alias("prediction_after")
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Fit a new price model on a listing store and save it."""
+    parser = argparse.ArgumentParser(description="Fit the price model anew on everything in a listing store.")
+    parser.add_argument("--store", required=True, help="root folder of the listing store")
+    parser.add_argument("--model", required=True, help="new folder to save the model in")
+    args = parser.parse_args(argv)
+    store = ListingStore(build_session(app_name="hammerprice-retrain"), args.store)
+    scored = fit_on_store(store, analysis.store_clock(store.sightings()), args.model)
+    scored.agg(F.count(F.lit(1)).alias("training_rows"), F.avg(F.abs(F.col("prediction") - F.col(pm.LABEL))).alias("mae")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -101,6 +101,27 @@ PRICE_REQUESTS = _schema(
     ("quantity", IntegerType()),
 )
 
+# Price requests with the time each was made.
+DATED_REQUESTS = StructType([*PRICE_REQUESTS.fields, StructField("requested_ts", TimestampType())])
+
+# Dated requests as priced for the predictions file.
+PRICED_REQUESTS = StructType(
+    [
+        *DATED_REQUESTS.fields,
+        *_schema(
+            ("snapshot_ts", TimestampType()),
+            ("historical_price", DoubleType()),
+            ("median_competitor_price", DoubleType()),
+            ("lowest_competitor_price", DoubleType()),
+            ("item_name", StringType()),
+            ("quality", StringType()),
+            ("item_class", StringType()),
+            ("recommended_unit_price", DoubleType()),
+            ("recommended_total_price", DoubleType()),
+        ).fields,
+    ]
+)
+
 # The listing history that feeds all analysis (27 columns).
 LISTING_HISTORY = _schema(
     ("auction_id", LongType()),

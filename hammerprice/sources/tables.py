@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "item_catalog": schemas.ITEM_CATALOG,
     "item_docs": schemas.ITEM_DOCS,
     "price_requests": schemas.PRICE_REQUESTS,
+    "dated_requests": schemas.DATED_REQUESTS,
 }
 
 
@@ -64,3 +65,7 @@ class MarketTables:
     @property
     def price_requests(self) -> DataFrame:
         return self._read("price_requests")
+
+    @property
+    def dated_requests(self) -> DataFrame:
+        return self._read("dated_requests")

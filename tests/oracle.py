@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-MARKET_TABLES = ["snapshot_entries", "auctions", "sightings", "item_catalog", "item_docs", "price_requests"]
+MARKET_TABLES = ["snapshot_entries", "auctions", "sightings", "item_catalog", "item_docs", "price_requests", "dated_requests"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,9 +1,12 @@
 """Item lookups: which documents are usable, which ids get looked up, backfill rounds."""
 
 import json
+import tempfile
 
 from hammerprice import schemas
+from hammerprice.functions.json_text import is_json_object
 from hammerprice.operators import catalog
+from hammerprice.sources.store import ListingStore
 
 from .builders import auction, auctions_df, catalog_df, catalog_row, ts
 
@@ -85,20 +88,28 @@ def test_backfill_rounds_follow_positions(spark):
     missing = [3 + 2 * i for i in range(450)]
     listings = [auction(i, item=item) for i, item in enumerate(missing)]
     docs = [(i, item, ts(2), 200, _doc(item)) for i, item in enumerate(missing) if item % 3 != 0]
-    got = catalog.backfill_rounds(
-        auctions_df(spark, listings), catalog_df(spark, [catalog_row(10)]), _docs(spark, docs)
-    ).collect()
+    store = ListingStore.create(
+        spark, tempfile.mkdtemp(prefix="rounds-"), auctions_df(spark, listings), items=catalog_df(spark, [catalog_row(10)])
+    )
+    assert store.backfill_until_complete(_docs(spark, docs), "all") == 3
+    got = store.batch("item_catalog", "all").join(store.batch("backfill_tried", "all"), "item_id").collect()
     expected = {item: p // 200 + 1 for p, item in enumerate(missing) if item % 3 != 0}
     assert {r.item_id: r.round for r in got} == expected
     assert max(expected.values()) == 3
 
 
 def test_only_one_whole_json_object_is_well_formed(spark):
-    from hammerprice.operators.catalog import _is_single_json_object
-
     # made-up bodies, most of them broken on purpose
-    cases = {'{"a": 1}': True, ' {"a": {"b": [1]}} ': True, "{}": True, '{"a": NaN}': False, '{"a": 1} x': False, '{"a": 1}{}': False,
-             "[1]": False, "7": False, "": False, '{"a": 1': False, '{"a":' * 3000 + "1" + "}" * 3000: False}
+    cases = {'{"a": 1}': True, ' {"a": {"b": [1]}} ': True, "{}": True, '{"a": null}': True, '{"a": NaN}': False, '{"a": 1} x': False,
+             '{"a": 1}{}': False, '{"a": 1}, {}': False, '{"a": 1}] [': False, "[1]": False, "7": False, "null": False, "": False, '{"a": 1': False,
+             '{"a":' * 3000 + "1" + "}" * 3000: False, "{'a': 1}": False, '{"a": {"b": \'x\'}}': False, '{"a": "x\ny"}': False}
     rows = spark.createDataFrame(list(cases.items()), "body string, want boolean")
-    got = rows.select("body", "want", _is_single_json_object(rows.body).alias("got")).collect()
+    got = rows.select("body", "want", is_json_object("body").alias("got")).collect()
     assert [(r.body[:20], r.got) for r in got] == [(r.body[:20], r.want) for r in got]
+
+
+def test_bodies_that_only_a_lenient_reader_takes_are_malformed(spark):
+    # made-up: single quotes, and a raw line break inside the name
+    docs = [(1, 5, ts(2), 200, _doc(5).replace('"', "'")), (2, 5, ts(2), 200, _doc(5, name="A@B").replace("@", "\n")), (3, 5, ts(2), 200, _doc(5))]
+    got = {r.doc_id: r.reason for r in catalog.item_doc_rejects(_docs(spark, docs)).collect()}
+    assert got == {1: "malformed", 2: "malformed"}
