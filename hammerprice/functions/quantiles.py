@@ -54,17 +54,21 @@ def exact_quantiles(
     *,
     count_as: str | None = None,
     min_positive_as: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group present in ``df`` with the columns named in
     ``quantiles`` (null when the group has no non-null value). Optional extras
     ride along in the same passes: ``count_as`` counts the group's rows, nulls
-    included, and ``min_positive_as`` is the least value above 0.
+    included, and ``min_positive_as`` is the least value above 0. With ``weight``, a row stands for so many
+    rows; values whose weights sum to 0 do not count.
     """
     keys = list(keys)
     v = F.col(value).cast("double")
-    counted = df.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = df.groupBy(*keys, v.alias("_v")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_rows"))
+    if weight:
+        counted = counted.where(F.col("_rows") > 0)
     counted = counted.select(
         *keys,
         "_v",

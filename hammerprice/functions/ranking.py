@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.session import work_root
 
+_RANGES = 4096  # ranges counted at a time
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -42,11 +43,21 @@ def with_positions(df: DataFrame, order_col: str, name: str = "position", partit
     )
 
 
-def first_rows(df: DataFrame, order_col: str, m: int) -> DataFrame:
-    """The ``m`` rows with the smallest ``order_col`` (all rows if fewer), order not kept.
+def nth_smallest(df: DataFrame, column: str, n: int) -> int | None:
+    """The ``n``-th smallest value of a whole-numbered column (the largest if there are fewer; null without rows).
 
-    Unlike ``orderBy().limit(m)``, whose final step merges up to ``m`` rows
-    from every partition in one task, this keeps the rows whose global
-    position is at most ``m``; every step is partitioned.
+    Counts the values in equal ranges, then again within the range that holds the wanted one, until it holds one
+    value. No rows are sorted, and each count reads one column and returns a few thousand numbers.
     """
-    return with_positions(df, order_col, "_position").where(F.col("_position") <= m).drop("_position")
+    low, high, rows = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    n = min(n, rows)
+    while rows and low < high:
+        width = (high - low) // _RANGES + 1
+        within = F.expr(f"({column} - {low}) div {width}").alias("range")
+        counts = df.where(F.col(column).between(low, high)).groupBy(within).count().collect()
+        for number, found in sorted(tuple(row) for row in counts):
+            if n <= found:
+                break
+            n -= found
+        low, high = low + number * width, min(high, low + (number + 1) * width - 1)
+    return low

@@ -49,8 +49,7 @@ def listing_history(
     """The 27-column listing history as of ``as_of`` (default: now, UTC).
 
     Plan shape: the age filter is a bare ``first_seen <`` bound that reaches
-    the Parquet scan; sightings are counted before the join; the catalog is
-    broadcast behind a size check.
+    the Parquet scan, and sightings are counted before the join.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     cutoff = maturity_cutoff(as_of, min_age_hours)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.functions.ranking import first_rows
+from hammerprice.functions.ranking import nth_smallest
 from hammerprice.operators import approx, features, history, summaries
 from hammerprice.session import new_work_dir, use_utc
 from hammerprice.sources.tables import MarketTables
@@ -57,14 +57,16 @@ def labelled_listings(spark: SparkSession, root: str, as_of: dt.datetime | None
     return labelled_of(spark, root, as_of).select(*history.LABELLED_COLUMNS)
 
 
-def training_set(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Sold listings with their three price features: the model training rows.
-
-    The labelled listings are written once, as both the features and the rows come from them.
-    """
+def _written_labels(spark: SparkSession, root: str, as_of: dt.datetime | None) -> DataFrame:
+    """The labelled listings, written once, as both the features and the rows of a training set come from them."""
     path = new_work_dir(spark, "labelled-listings")
     labelled_of(spark, root, as_of).select(*features.LABELLED_INPUT).write.parquet(path)
-    return features.training_set(spark.read.parquet(path))
+    return spark.read.parquet(path)
+
+
+def training_set(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Sold listings with their three price features: the model training rows."""
+    return features.training_set(_written_labels(spark, root, as_of))
 
 
 def historical_price(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -93,8 +95,13 @@ def cross_house_price_spread(spark: SparkSession, root: str, as_of: dt.datetime
 
 
 def training_sample(spark: SparkSession, root: str, m: int = 50_000, as_of: dt.datetime | None = None) -> DataFrame:
-    """The first ``m`` training rows in listing-id order: the model-selection sample."""
-    return first_rows(training_set(spark, root, as_of), "auction_id", m)
+    """The first ``m`` training rows in listing-id order: the model-selection sample.
+
+    The last id of the sample is found first, so that only its rows are joined with their features.
+    """
+    labelled = _written_labels(spark, root, as_of)
+    last = nth_smallest(labelled.where("sold"), "auction_id", m)
+    return features.training_set(labelled).where(F.col("auction_id") <= F.lit(last))
 
 
 def history_shape(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hammerprice.operators.history import times_seen
 from hammerprice.operators.ingest import LISTING_COLUMNS
 from hammerprice.plans.ingest import LANDED
-from hammerprice.schemas import ITEM_DOCS, SNAPSHOT_ENTRIES
+from hammerprice.schemas import ITEM_DOCS, RAW_SNAPSHOTS, SNAPSHOT_ENTRIES
 from hammerprice.session import build_session, new_work_dir, use_utc
 from hammerprice.sources.store import IngestCounts, ListingStore
 from hammerprice.sources.tables import MarketTables
@@ -33,15 +33,16 @@ class HourlyResult:
 
 
 def run_hourly(
-    spark: SparkSession, store_root: str, entries: DataFrame, item_docs: DataFrame, label: str
+    spark: SparkSession, store_root: str, landed: DataFrame, item_docs: DataFrame, label: str
 ) -> HourlyResult:
-    """Ingest ``entries`` into the store under ``label``, then look up every missing item not tried before.
+    """Ingest ``landed`` into the store under ``label``, then look up every missing item not tried before.
 
-    A store that does not exist yet is started with empty tables.
+    ``landed`` holds snapshot entries or raw JSON responses (those with a ``body``). A store that
+    does not exist yet is started with empty tables.
     """
     use_utc(spark)
     store = ListingStore.open_or_start(spark, store_root)
-    counts = store.ingest(entries, label)
+    counts = store.ingest_raw(landed, label) if "body" in landed.columns else store.ingest(landed, label)
     store.backfill_until_complete(item_docs, label)
     return HourlyResult(counts, store.batch("item_catalog", label).count())
 
@@ -66,13 +67,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--store", required=True, help="root folder of the listing store, started empty if there is none")
     parser.add_argument("--entries", required=True, help="Parquet folder of landed snapshot entries")
+    parser.add_argument("--json", action="store_true", help="the entries folder holds raw JSON responses")
     parser.add_argument("--item-docs", required=True, help="Parquet folder of landed item lookups")
     parser.add_argument("--label", required=True, help="name of this landing interval")
     args = parser.parse_args(argv)
     spark = build_session(app_name="hammerprice-hourly")
-    entries = spark.read.schema(SNAPSHOT_ENTRIES).parquet(args.entries)
+    landed = spark.read.schema(RAW_SNAPSHOTS if args.json else SNAPSHOT_ENTRIES).parquet(args.entries)
     docs = spark.read.schema(ITEM_DOCS).parquet(args.item_docs)
-    result = run_hourly(spark, args.store, entries, docs, args.label)
+    result = run_hourly(spark, args.store, landed, docs, args.label)
     print(result)
 
 

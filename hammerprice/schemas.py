@@ -32,6 +32,15 @@ SNAPSHOT_ENTRIES = _schema(
     ("time_left", StringType()),
 )
 
+# A snapshot response as it lands: the service's JSON text beside what is known of the request.
+RAW_SNAPSHOTS = _schema(
+    ("doc_id", LongType()),
+    ("house_id", IntegerType()),
+    ("snapshot_ts", TimestampType()),
+    ("landed_ts", TimestampType()),
+    ("body", StringType()),
+)
+
 # Stored listings, frozen at their first sighting.
 AUCTIONS = _schema(
     ("auction_id", LongType()),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.functions.money import copper_gold, copper_silver, copper_price, unit_price
 from hammerprice.functions.quantiles import exact_quantiles
-from hammerprice.functions.ranking import with_positions
+from hammerprice.functions.ranking import nth_smallest, with_positions
 from hammerprice.functions.timeparts import maturity_cutoff, weekday_of
 
 
@@ -117,11 +117,11 @@ def test_exact_quantiles_with_close_and_signed_values(spark):
             assert got[key][name] == pytest.approx(_brute_quantile(values, p), rel=1e-12, abs=1e-12)
 
 
-def test_first_rows_keeps_the_smallest(spark):
-    from hammerprice.functions.ranking import first_rows
-
-    ids = list(range(1000))
-    random.Random(5).shuffle(ids)
-    df = spark.createDataFrame([(i, i * 2) for i in ids], "auction_id long, x long")
-    assert sorted(r.auction_id for r in first_rows(df, "auction_id", 37).collect()) == list(range(37))
-    assert first_rows(df, "auction_id", 5000).count() == 1000
+def test_nth_smallest(spark):
+    rng = random.Random(5)
+    ids = [rng.randrange(-(10**15), 10**15) for _ in range(500)] + [7] * 40
+    df = spark.createDataFrame([(i,) for i in [*ids, None]], "auction_id long")
+    for n in (1, 37, 260, 540):
+        assert nth_smallest(df, "auction_id", n) == sorted(ids)[n - 1]
+    assert nth_smallest(df, "auction_id", 5000) == max(ids)
+    assert nth_smallest(df.limit(0), "auction_id", 5) is None

@@ -5,8 +5,12 @@ import os
 import tempfile
 
 from hammerprice import schemas
-from hammerprice.sources.landed_json import read_snapshot_documents
+from hammerprice.plans.hourly import run_hourly
+from hammerprice.sources.landed_json import read_snapshot_documents, split_raw_snapshots
 from hammerprice.sources.jdbc import DATABASE_COLUMNS, TARGET_SCHEMAS
+from hammerprice.sources.store import ListingStore
+
+from .builders import seen, ts
 
 
 def test_snapshot_documents_unnest(spark):
@@ -79,3 +83,28 @@ def test_csv_keeps_outer_spaces(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/rows"
     write_csv(rows, path)
     assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_raw_responses_are_read_whole_or_kept_apart(spark):
+    # made-up responses: one whole, one cut off, one without listings, one with something after it, one that never came
+    whole = json.dumps({"auctions": [{"id": 1, "item": {"id": 5, "seed": 9_000_000_000}, "bid": 1, "buyout": 2, "quantity": 1, "time_left": "LONG"},
+                                     {"id": 2, "quantity": "many"}]})
+    bodies = [whole, whole[:60], "{}", whole + "x", None]
+    at = ts(9, 2)
+    rows = spark.createDataFrame([(i, 7, at, at, body) for i, body in enumerate(bodies)], schemas.RAW_SNAPSHOTS)
+    entries, unreadable = split_raw_snapshots(rows)
+    assert entries.schema == schemas.SNAPSHOT_ENTRIES
+    got = sorted((r.doc_id, r.house_id, r.snapshot_ts, r.id, r.item and tuple(r.item), r.quantity) for r in entries.collect())
+    assert got == [(0, 7, seen(9, 2), 1, (5, None, 9_000_000_000), 1), (0, 7, seen(9, 2), 2, None, None)]
+    assert sorted((r.doc_id, r.body) for r in unreadable.fillna("").collect()) == [(1, bodies[1]), (3, bodies[3]), (4, "")]
+
+
+def test_hourly_job_takes_raw_responses(spark):
+    body = json.dumps({"auctions": [{"id": 1, "item": {"id": 5}, "bid": 1, "buyout": 2, "quantity": 1, "time_left": "LONG"}]})
+    raw = spark.createDataFrame([(1, 7, ts(9), ts(9), body), (2, 7, ts(9), ts(9), body[:9])], schemas.RAW_SNAPSHOTS)
+    root = tempfile.mkdtemp(prefix="raw-store-")
+    for label in ("first", "again"):
+        run_hourly(spark, root, raw, spark.createDataFrame([], schemas.ITEM_DOCS), label)
+    store = ListingStore(spark, root)
+    assert [r.auction_id for r in store.auctions().collect()] == [1] and store.sightings().count() == 1
+    assert [r.doc_id for r in store.table("document_rejects").collect()] == [2]
