@@ -5,18 +5,22 @@ room for it and no conflict: a sequence holds at most one text of each source an
 one of each cluster of duplicates. Open sequences are kept in the order of
 their remaining room, with bitmaps of their sources and clusters, so the search
 starts at the tightest fit and goes on to the next until one is compatible.
+
+Texts meet only within the group that one task packs, so near-duplicates are looked for there too.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.llm.common import WORD_PATTERN, broadcast_if_small, read_corpus, word_count
-from hammerprice.llm.ngram_join import link_texts
+from hammerprice.llm.common import WORD_PATTERN, read_corpus, word_count
+from hammerprice.llm.ngram_join import MIN_PERCENT, shingles
 
 CAPACITY_WORDS = 2048
 GROUP_WORDS = 1_500_000  # texts packed by one task at a time
@@ -51,14 +55,61 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return out
 
 
-def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "doc_id") -> DataFrame:
+def near_duplicates(texts: list[str], clusters: list) -> list[int]:
+    """A number for each text, equal for texts linked by 75% common shingles or by an equal value in ``clusters``.
+
+    Rare shingles come first in every set. Similar sets then share one of the first quarter of their shingles, so only texts that
+    meet there are compared, unless they are linked already.
+    """
+    leader = list(range(len(texts)))
+
+    def find(i: int) -> int:
+        while leader[i] != i:
+            leader[i] = leader[leader[i]]
+            i = leader[i]
+        return i
+
+    first: dict = {}
+    sets: dict[int, np.ndarray] = {}
+    for i, (text, cluster) in enumerate(zip(texts, clusters)):
+        own = shingles(text)
+        same_text = first.setdefault(own.tobytes(), i)
+        leader[find(i)] = find(same_text)
+        if cluster is not None and cluster == cluster:
+            leader[find(i)] = find(first.setdefault(("cluster", cluster), i))
+        if same_text == i and len(own):
+            sets[i] = own
+    if not sets:
+        return [find(i) for i in range(len(texts))]
+    found, place, counts = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
+    rank = np.empty(len(found), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(found))
+    alone = int((counts == 1).sum())  # these ranks occur in one text only
+    ranks = dict(zip(sets, np.split(rank[place], np.cumsum([len(s) for s in sets.values()])[:-1])))
+    met: dict[int, list[int]] = defaultdict(list)
+    for i in sorted(sets, key=lambda i: (len(sets[i]), i)):
+        n = len(sets[i])
+        prefix = np.sort(ranks[i])[: n - -(-n * MIN_PERCENT // 100) + 1]
+        prefix = prefix[prefix >= alone].tolist()
+        for j in {j for shingle in prefix for j in met[shingle]}:
+            if len(sets[j]) * 100 >= n * MIN_PERCENT and find(i) != find(j):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if both * 100 >= MIN_PERCENT * (n + len(sets[j]) - both):
+                    leader[find(i)] = find(j)
+        for shingle in prefix:
+            met[shingle].append(i)
+    return [find(i) for i in range(len(texts))]
+
+
+def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "doc_id", part_duplicates: bool = False) -> DataFrame:
     """Pack ``docs`` (``doc_id, source, text``) into sequences of at most ``capacity`` words.
 
     Returns ``bin_id, n_words, doc_ids, text``, the texts of a sequence being
     joined by blank lines in the order of ``doc_ids``. Longer texts are cut into
     pieces first. ``cluster`` names the column of duplicate clusters; repeated rows of
-    a document are such a cluster by default. Texts without words
-    are left out, as they add nothing to a sequence. Extra columns are left out.
+    a document are such a cluster by default. With ``part_duplicates``, near-duplicate texts (or pieces) are one cluster
+    too. Texts without words are left out, as they add nothing to a sequence. Null sources and clusters conflict with
+    nothing. Extra columns are left out.
 
     Texts are dealt at random into groups of about ``GROUP_WORDS`` words that
     are packed independently, which costs at most a few unfilled sequences each.
@@ -77,7 +128,10 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id", "text"], ascending=[False, True, True], ignore_index=True)
-        rows["bin"] = best_fit(rows["size"].tolist(), rows["source"].tolist(), rows["cluster"].tolist(), capacity)
+        clusters = rows["cluster"].tolist()
+        if part_duplicates:
+            clusters = near_duplicates(rows["text"].tolist(), clusters)
+        rows["bin"] = best_fit(rows["size"].tolist(), rows["source"].tolist(), clusters, capacity)
         return pd.DataFrame(
             [
                 (f"{key[0]}-{b}", int(r["size"].sum()), [None if pd.isna(i) else int(i) for i in r["doc_id"]], "\n\n".join(r["text"]))
@@ -89,18 +143,7 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY_WORDS, cluster: str = "
     return pieces.groupBy("group").applyInPandas(pack, PACKED_SCHEMA)
 
 
-def with_clusters(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id, text``) with ``cluster``: equal for texts that are near-duplicates, whatever their ids and sources.
-
-    Rows with the same doc_id are in one cluster. A text without a doc_id goes by its hash.
-    """
-    node = F.coalesce("doc_id", F.xxhash64("text"))
-    linked = link_texts(docs.select(node.alias("doc_id"), "text")).where("doc_id != component_id")
-    moved = broadcast_if_small(linked.select(F.col("doc_id").alias("_node"), "component_id").distinct().checkpoint())
-    return docs.join(moved, node == F.col("_node"), "left").select(*[docs[c] for c in docs.columns], F.coalesce("component_id", node).alias("cluster"))
-
-
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents of a corpus folder as packed training sequences, none with two near-duplicates."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "source", "text")
-    return pack_texts(with_clusters(docs), cluster="cluster")
+    return pack_texts(docs, part_duplicates=True)

@@ -220,3 +220,24 @@ def test_folds_follow_the_checksum(spark):
 
     got = spark.range(50).select("id", fold(F.col("id"), 5)).collect()
     assert all(b == zlib.crc32(str(a).encode()) % 5 for a, b in got)
+
+
+def test_near_duplicates_of_a_packing_group():
+    rng = np.random.default_rng(11)
+    texts, passage = [], " ".join(f"p{i}" for i in range(30))  # made up; many texts share the passage
+    for g in range(60):
+        words = [f"w{x}" for x in rng.integers(5000, size=rng.integers(3, 60))]
+        for _ in range(rng.integers(1, 5)):
+            edited = list(words)
+            edited[rng.integers(len(words))] = "changed"
+            texts.append(" ".join(edited) + (" " + passage if g % 3 == 0 else ""))
+    clusters = [i % 40 if i < 80 and i % 2 else None for i in range(len(texts))]
+    sets = [set(ngram_join.shingles(t).tolist()) for t in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both) or clusters[i] == clusters[j] is not None:
+                want = [want[j] if w == want[i] else w for w in want]
+    got = packing.near_duplicates(texts, clusters)
+    assert len(set(got)) == len(set(want)) == len(set(zip(got, want))) < len(texts)
