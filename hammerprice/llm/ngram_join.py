@@ -225,11 +225,16 @@ def link_texts(docs: DataFrame) -> DataFrame:
     copies = named.select("n", "digest", "doc_id").join(equal, ["n", "digest"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     firsts = named.join(equal.select("n", "digest", F.col("first").alias("doc_id")), ["n", "digest", "doc_id"]).dropDuplicates(["doc_id", "n", "digest"])
     posted = firsts.select("doc_id", "n", "m", F.posexplode("prefix").alias("place", "shingle"))
-    counts = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = posted.join(counts, "shingle").drop("texts")
+    holders = F.bit_xor(F.xxhash64("doc_id"))  # with their number, names the texts that hold a shingle
+    counts = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), holders.alias("holders")).where("texts > 1")
+    shared = posted.join(counts, "shingle")
     # What a text has before a shared shingle and shares with nobody is lost to any pair that meets at this shingle.
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("place")) - 1
-    shared = shared.withColumn("room", F.col("n") - (F.col("place") - nth)).drop("place")
+    shared = shared.withColumn("room", F.col("n") - (F.col("place") - nth))
+    # The shingles of a passage are held by the same texts. They are one shingle of their number's weight from here on.
+    shared = shared.groupBy("doc_id", F.xxhash64("texts", "holders").alias("shingle")).agg(
+        F.count(F.lit(1)).alias("weight"), F.min("room").alias("room"), F.first("n").alias("n"), F.first("m").alias("m")
+    )
     path = new_work_dir(spark, "shared-shingles")
     shared.write.parquet(path)
     shared = spark.read.parquet(path)
@@ -244,7 +249,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
             open_ones.select(F.col("doc_id").alias("leader"), "shingle", F.col("group").alias("led_by"), F.col("n").alias("leader_n"), F.col("room").alias("leader_room")), ["shingle", "leader"]
         )
         met = open_ones.join(led, "shingle").where((F.col("group") != F.col("led_by")) & _may_link("", "leader_"))
-        often = met.groupBy(F.col("doc_id").alias("a"), F.col("leader").alias("b")).agg(F.count(F.lit(1)).alias("hits"), F.first("n").alias("n"))
+        often = met.groupBy(F.col("doc_id").alias("a"), F.col("leader").alias("b")).agg(F.sum("weight").alias("hits"), F.first("n").alias("n"))
         # a pair worth a comparison now shares a good part of the prefix; the others wait for the last step
         links = links.union(_verified(docs, often.where("hits * 20 >= n" if groups is None else "hits * 100 >= n").select("a", "b").checkpoint())).checkpoint()
         groups = connected_components(links)
@@ -252,11 +257,11 @@ def link_texts(docs: DataFrame) -> DataFrame:
     # a doc_id with several texts gets no parity, and so is never ruled out by it
     parity = firsts.groupBy("doc_id").agg(F.when(F.count(F.lit(1)) == 1, F.first("parity")).alias("parity"))
     left = _across(shared, groups).join(parity, "doc_id")
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", "group", "n", "m", "room", "parity")]) for s in "ab")
+    a, b = (left.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", "group", "n", "m", "room", "weight", "parity")]) for s in "ab")
     pairs = (
         a.join(b, "shingle").where((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_group") != F.col("b_group")) & _may_link("a_", "b_") & _parity_allows("a_", "b_"))
         .groupBy(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("hits"), F.first(F.least("a_m", "b_m")).alias("m"))
+        .agg(F.sum(F.least("a_weight", "b_weight")).alias("hits"), F.first(F.least("a_m", "b_m")).alias("m"))
         .where("hits >= m").select("a", "b").checkpoint()
     )
     groups = connected_components(links.union(_verified(docs, pairs)))
