@@ -54,7 +54,9 @@ class UnderpricedAlerts:
         )
         fresh = below.select("auction_id", "snapshot_ts", "house_id", "item_id", "unit_price", "sell_price")
         fresh = fresh.dropDuplicates(["auction_id", "snapshot_ts"])
-        earlier = self._log().where(F.col("batch") != label).select("auction_id", "snapshot_ts")
+        low, high = batch.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+        same_polls = F.col("snapshot_ts").between(F.lit(low), F.lit(high))  # only these can hold the same pairs
+        earlier = self._log().where((F.col("batch") != label) & same_polls).select("auction_id", "snapshot_ts")
         fresh.join(earlier, ["auction_id", "snapshot_ts"], "left_anti").write.mode("overwrite").parquet(
             f"{self.root}/batch={label}"
         )
@@ -66,11 +68,8 @@ class UnderpricedAlerts:
 
     def alerts(self) -> DataFrame:
         """One row per alerted listing: its first alert and the number of snapshots alerting."""
-        return self._log().groupBy("auction_id").agg(
-            F.first("house_id").alias("house_id"),
-            F.first("item_id").alias("item_id"),
-            F.first("unit_price").alias("unit_price"),
-            F.first("sell_price").alias("sell_price"),
-            F.min("snapshot_ts").alias("first_alert_ts"),
-            F.count(F.lit(1)).alias("alerts"),
+        values = ["house_id", "item_id", "unit_price", "sell_price"]
+        alerts = self._log().groupBy("auction_id").agg(
+            F.min(F.struct("snapshot_ts", *values)).alias("first"), F.count(F.lit(1)).alias("alerts")
         )
+        return alerts.select("auction_id", *[f"first.{c}" for c in values], F.col("first.snapshot_ts").alias("first_alert_ts"), "alerts")
