@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import entries as entry_ops
-from hammerprice.operators import approx, features, lifecycles, live
+from hammerprice.operators import approx, features, lifecycles, live, undercuts
 from hammerprice.session import new_work_dir, use_utc
 from hammerprice.sources.store import ListingStore
 from hammerprice.sources.tables import MarketTables
@@ -76,3 +76,9 @@ def listing_lifecycles(spark: SparkSession, root: str) -> DataFrame:
     """Each landed listing's life: its sightings, missed polls, bids, and whether it has vanished."""
     use_utc(spark)
     return lifecycles.listing_lifecycles(MarketTables(spark, root).snapshot_entries)
+
+
+def undercut_listings(spark: SparkSession, root: str) -> DataFrame:
+    """How soon is the cheapest listing of an item undercut? One row for each listing that starts as the cheapest."""
+    use_utc(spark)
+    return undercuts.undercut_listings(MarketTables(spark, root).snapshot_entries)

@@ -2,6 +2,7 @@
 
 from hammerprice.operators.features import sell_through_by_price_level
 from hammerprice.operators.lifecycles import listing_lifecycles
+from hammerprice.operators.undercuts import undercut_listings
 
 from .builders import entries_df, entry, seen, ts
 
@@ -27,3 +28,20 @@ def test_price_levels_round_half_up(spark):
     labelled = spark.createDataFrame(rows, "house_id int, item_id int, unit_price double, sold boolean")
     got = {(r.house_id, r.price_level): (r.listings, r.sold_listings) for r in sell_through_by_price_level(labelled).collect()}
     assert got == {(1, 90): (1, 0), (1, 100): (6, 3), (1, 110): (1, 1), (1, 2000): (1, 1), (2, 100): (1, 0)}
+
+
+def test_the_first_cheaper_rival_beats_a_listing_and_an_equal_one_does_not(spark):
+    def ask(listing, hour, gold, minute=0, **more):
+        return entry(listing * 100 + hour, 1, ts(9, hour, minute), listing, buyout=gold * 10_000, **more)
+
+    rows = [
+        ask(1, 1, 10), ask(2, 1, 10), ask(3, 1, 12),  # 1 and 2 tie, 3 never was the cheapest
+        ask(1, 2, 10), ask(2, 3, 10), ask(3, 3, 12), ask(1, 3, 10, 30), ask(6, 3, 4, 30, qty=0),  # one without a unit price beats nobody
+        ask(1, 4, 10), ask(5, 4, 9), ask(4, 4, 9), ask(4, 4, 9, landed=ts(12)),  # 2 has gone when 4 and 5 appear
+        ask(7, 4, 1, item=(11, None, None)),
+    ]
+    got = {r.auction_id: r for r in undercut_listings(entries_df(spark, rows)).collect()}
+    assert set(got) == {1, 2, 4, 5, 7}
+    assert (got[1].undercut_ts, got[1].undercut_by, got[1].undercut_price, got[1].hours_to_undercut) == (seen(9, 4), 4, 9.0, 3.0)
+    assert (got[2].first_seen, got[2].last_seen) == (seen(9, 1), seen(9, 3))
+    assert all(got[i].undercut_ts is None and got[i].hours_to_undercut is None for i in (2, 4, 5, 7))
