@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions.dealing import dealt_out
-from hammerprice.operators.entries import entries_as_listings, valid_entries
+from hammerprice.operators.entries import TIME_LEFT_BUCKETS, entries_as_listings, valid_entries
 
 LISTING_COLUMNS = [
     "auction_id",
@@ -34,17 +34,17 @@ SIGHTING = ["auction_id", "snapshot_ts"]
 def first_sightings(entries: DataFrame, exact: bool = False) -> DataFrame:
     """One row per listing id among valid entries, taken from its earliest poll.
 
-    ``min_by`` is a plain aggregate with map-side combining, keyed by listing
-    id, so no group is larger than one listing's sightings.
+    Every value is kept as a number until the end. Spark then holds one row per listing while it
+    reads, where a text or struct would make it sort all entries first.
     """
-    listings = entries_as_listings(valid_entries(entries), exact)
-    values = [c for c in LISTING_COLUMNS if c != "auction_id"]
-    earliest = F.min_by(F.struct(*values), F.col("first_seen"))
-    return (
-        listings.groupBy("auction_id")
-        .agg(earliest.alias("_first"))
-        .select("auction_id", *[F.col(f"_first.{c}").alias(c) for c in values])
-    )
+    buckets = F.array(*[F.lit(b) for b in TIME_LEFT_BUCKETS])
+    values = {c: F.col(c) for c in ("house_id", "bid", "buyout", "quantity", "item.id", "item.rand", "item.seed")}
+    values["time_left"] = F.array_position(buckets, F.col("time_left"))
+    earliest = [F.min_by(value, F.col("snapshot_ts")).alias(name.replace(".", "_")) for name, value in values.items()]
+    first = valid_entries(entries).groupBy("id").agg(F.min("snapshot_ts").alias("snapshot_ts"), *earliest)
+    item = F.struct(*[F.col(f"item_{c}").alias(c) for c in ("id", "rand", "seed")])
+    bucket = F.get(buckets, (F.col("time_left") - 1).cast("int"))
+    return entries_as_listings(first.withColumns({"item": item, "time_left": bucket}), exact)
 
 
 def new_listings(entries: DataFrame, auctions: DataFrame, exact: bool = False) -> DataFrame:

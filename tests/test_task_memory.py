@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from hammerprice.functions import dealing
+from hammerprice.operators import ingest
 from hammerprice.sources.store import ListingStore
 
 from .builders import entries_df, entry, seen, sightings_df, ts
@@ -12,6 +13,10 @@ from .builders import entries_df, entry, seen, sightings_df, ts
 HOURS = range(1, 9)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def two_rows_a_task(monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
@@ -24,3 +29,11 @@ def test_sightings_are_compared_in_tasks_of_few_rows(spark, two_rows_a_task):
     logged = [(r.auction_id, r.snapshot_ts) for r in store.batch("sightings", "h1").collect()]
     assert sorted(logged) == [(100, seen(9, h)) for h in HOURS if h > 1] + [(101, seen(9, h)) for h in HOURS]
     assert len(store.batch("sightings", "h1").inputFiles()) > 4
+
+
+def test_first_sightings_are_found_without_sorting_all_entries(spark):
+    rows = [entry(h, 1, ts(9, h), 100, item=(10, None, h), time_left="SHORT" if h == 1 else "LONG") for h in HOURS]
+    first = ingest.first_sightings(entries_df(spark, rows))
+    assert "SortAggregate" not in _plan(first)
+    (row,) = first.collect()
+    assert (row.time_left, row.item_id, row.rand, row.seed, row.first_seen) == ("SHORT", 10, None, 1, seen(9, 1))
