@@ -7,6 +7,7 @@ import pytest
 from hammerprice.functions import dealing
 from hammerprice.operators import ingest
 from hammerprice.sources.store import ListingStore
+from hammerprice.streaming import ingest as stream_ingest
 
 from .builders import entries_df, entry, seen, sightings_df, ts
 
@@ -37,3 +38,11 @@ def test_first_sightings_are_found_without_sorting_all_entries(spark):
     assert "SortAggregate" not in _plan(first)
     (row,) = first.collect()
     assert (row.time_left, row.item_id, row.rand, row.seed, row.first_seen) == ("SHORT", 10, None, 1, seen(9, 1))
+
+
+def test_running_counts_deal_the_log_out_by_listing(spark, two_rows_a_task):
+    log = sightings_df(spark, [(listing, ts(9, h)) for h in HOURS for listing in (100, 101)] + [(100, ts(9, 1))])
+    store = ListingStore.create(spark, tempfile.mkdtemp(prefix="store-"), sightings=log)
+    counts = stream_ingest.running_times_seen(store)
+    assert "REPARTITION_BY_NUM" in _plan(counts)
+    assert {r.auction_id: (r.times_seen, r.last_seen) for r in counts.collect()} == dict.fromkeys((100, 101), (8, seen(9, 8)))
