@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hammerprice.functions.dealing import dealt_out, tasks_for
 from hammerprice.functions.timeparts import hour_start, hours_between
 from hammerprice.operators.entries import valid_entries
 
@@ -39,8 +40,9 @@ def poll_gaps(entries: DataFrame) -> DataFrame:
 
 def store_poll_gaps(sightings: DataFrame, auctions: DataFrame) -> DataFrame:
     """Hours in each house's logged span where the sighting log holds no poll of that house."""
-    houses = auctions.select("auction_id", "house_id")
-    hours = sightings.select("auction_id", hour_start("snapshot_ts").alias("hour")).distinct()
+    tasks = tasks_for(sightings)
+    houses = dealt_out(auctions.select("auction_id", "house_id"), tasks, ["auction_id"])
+    hours = dealt_out(sightings.select("auction_id", hour_start("snapshot_ts").alias("hour")), tasks, ["auction_id"])
     polled = hours.join(houses, "auction_id", "inner").select("house_id", "hour").distinct()
     return _hours_without_polls(polled)
 

@@ -5,11 +5,11 @@ import tempfile
 import pytest
 
 from hammerprice.functions import dealing
-from hammerprice.operators import ingest
+from hammerprice.operators import ingest, quality
 from hammerprice.sources.store import ListingStore
 from hammerprice.streaming import ingest as stream_ingest
 
-from .builders import entries_df, entry, seen, sightings_df, ts
+from .builders import auction, auctions_df, entries_df, entry, seen, sightings_df, ts
 
 HOURS = range(1, 9)
 
@@ -46,3 +46,10 @@ def test_running_counts_deal_the_log_out_by_listing(spark, two_rows_a_task):
     counts = stream_ingest.running_times_seen(store)
     assert "REPARTITION_BY_NUM" in _plan(counts)
     assert {r.auction_id: (r.times_seen, r.last_seen) for r in counts.collect()} == dict.fromkeys((100, 101), (8, seen(9, 8)))
+
+
+def test_logged_poll_gaps_meet_listings_in_tasks_of_few_rows(spark, two_rows_a_task):
+    log = sightings_df(spark, [(listing, ts(9, h)) for h in HOURS if h != 4 for listing in (100, 101)])
+    gaps = quality.store_poll_gaps(log, auctions_df(spark, [auction(100), auction(101)]))
+    assert "REPARTITION_BY_NUM" in _plan(gaps)
+    assert [(r.house_id, r.hour) for r in gaps.collect()] == [(1, seen(9, 4))]
