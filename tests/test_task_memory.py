@@ -6,8 +6,10 @@ import pytest
 
 from hammerprice.functions import dealing
 from hammerprice.operators import ingest, quality
+from hammerprice.schemas import RAW_SNAPSHOTS
 from hammerprice.sources.store import ListingStore
 from hammerprice.streaming import ingest as stream_ingest
+from hammerprice.streaming.source import entry_stream
 
 from .builders import auction, auctions_df, entries_df, entry, seen, sightings_df, ts
 
@@ -53,3 +55,11 @@ def test_logged_poll_gaps_meet_listings_in_tasks_of_few_rows(spark, two_rows_a_t
     gaps = quality.store_poll_gaps(log, auctions_df(spark, [auction(100), auction(101)]))
     assert "REPARTITION_BY_NUM" in _plan(gaps)
     assert [(r.house_id, r.hour) for r in gaps.collect()] == [(1, seen(9, 4))]
+
+
+def test_raw_responses_are_read_few_at_a_time(spark):
+    size, parts = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.shuffle.partitions"
+    before, landing = spark.conf.get(size), tempfile.mkdtemp(prefix="landing-")
+    reading = entry_stream(spark, landing, schema=RAW_SNAPSHOTS).sparkSession.conf
+    assert (reading.get(size), reading.get(parts)) == ("64", spark.conf.get(parts))
+    assert spark.conf.get(size) == entry_stream(spark, landing).sparkSession.conf.get(size) == before
