@@ -49,6 +49,14 @@ def test_forest_grid_and_ranking():
     assert [c for c, _, _ in ranked] == [(3, 2, False), (3, 6, True), (3, 8, True), (10, 4, True)]
 
 
+def test_rows_are_fitted_in_as_few_tasks_as_their_number_needs(spark, monkeypatch):
+    rows = spark.range(100).repartition(8)
+    assert pm.materialise(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(pm, "ROWS_PER_FIT_TASK", 30)
+    few = pm.materialise(rows)
+    assert few.rdd.getNumPartitions() == 4 and few.count() == 100
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     root = data_root(ROOT)
