@@ -57,6 +57,23 @@ def test_rows_are_fitted_in_as_few_tasks_as_their_number_needs(spark, monkeypatc
     assert few.rdd.getNumPartitions() == 4 and few.count() == 100
 
 
+def test_grid_search_fits_equal_settings_once(spark, monkeypatch):
+    fitted = []
+
+    def score(rows, candidates, k):
+        fitted.extend(candidates)
+        return {c: float(c[1]) for c in candidates}
+
+    columns = "auction_id long, quantity int, historical_price double, median_competitor_price double, lowest_competitor_price double, unit_price double"
+    rows = spark.createDataFrame([(i, 1, 1.0 * i, 2.0, 3.0, 0.5 * i) for i in range(20)], columns)
+    monkeypatch.setattr(pm, "cross_validate", score)
+    monkeypatch.setattr(modelling, "_training_rows", lambda *_: pm.labelled_features(rows))
+    monkeypatch.setattr(modelling, "model_path", lambda *_: tempfile.mkdtemp(prefix="forest-") + "/m")
+    ranked = {c: mae for c, mae, _ in modelling._grid_scores(spark, "market", None)}
+    assert len(fitted) == 12 and set(ranked) == set(pm.forest_grid())
+    assert ranked[(10, 4, True)] == ranked[(10, 6, True)] == ranked[(10, 8, True)] == 4.0
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     root = data_root(ROOT)
