@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -43,7 +44,8 @@ def price_items(rows: DataFrame, path: str) -> DataFrame:
     """Add ``recommended_unit_price`` to ``rows`` of attributes, ``house`` and ``historical_price``; save the model at ``path``.
 
     Rows without a historical price are priced by the model of all others. Those with one are priced by a model that
-    has seen their item in no house. Without enough rows to learn from, the vendor's price stands in, and no model is saved.
+    has seen their item in no house. All models are fitted at the same time. Without enough rows to learn from, the
+    vendor's price stands in, and no model is saved.
     """
     rows = pm.materialise(rows.withColumn("fold", F.pmod(F.xxhash64("item_id"), F.lit(FOLDS))).withColumn(pm.LABEL, F.log(F.greatest("historical_price", F.lit(_LEAST)))))
     known = rows.where("historical_price is not null")
@@ -52,12 +54,13 @@ def price_items(rows: DataFrame, path: str) -> DataFrame:
     if len(folds) < 2:
         priced = vendor
     else:
-        model = pm.fit(attribute_pipeline(), known)
+        learnt_from = [known, *[known.where(F.col("fold") != fold) for fold in folds]]
+        with ThreadPoolExecutor(max_workers=len(learnt_from)) as pool:
+            model, *unseen = pool.map(lambda some: pm.fit(attribute_pipeline(), some), learnt_from)
         pm.save(model, path)
         priced = pm.load(path).transform(rows.where("historical_price is null")).select(*rows.columns, "prediction")
-        for fold in folds:
-            unseen = pm.fit(attribute_pipeline(), known.where(F.col("fold") != fold))
-            priced = priced.unionByName(unseen.transform(known.where(F.col("fold") == fold)).select(*rows.columns, "prediction"))
+        for fold, without in zip(folds, unseen):
+            priced = priced.unionByName(without.transform(known.where(F.col("fold") == fold)).select(*rows.columns, "prediction"))
     return priced.withColumn("recommended_unit_price", F.exp("prediction"))
 
 
