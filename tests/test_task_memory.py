@@ -4,10 +4,12 @@ import tempfile
 
 import pytest
 
+from hammerprice import session
 from hammerprice.functions import dealing
 from hammerprice.operators import ingest, quality
 from hammerprice.schemas import RAW_SNAPSHOTS
 from hammerprice.sources.store import ListingStore
+from hammerprice.sources.tables import read_table
 from hammerprice.streaming import ingest as stream_ingest
 from hammerprice.streaming.source import entry_stream
 
@@ -63,3 +65,15 @@ def test_raw_responses_are_read_few_at_a_time(spark):
     reading = entry_stream(spark, landing, schema=RAW_SNAPSHOTS).sparkSession.conf
     assert (reading.get(size), reading.get(parts)) == ("64", spark.conf.get(parts))
     assert spark.conf.get(size) == entry_stream(spark, landing).sparkSession.conf.get(size) == before
+
+
+def test_market_tables_are_read_in_small_tasks(spark, small_root, monkeypatch):
+    files, shuffled = session.SMALL_TASKS
+    monkeypatch.setitem(session.SMALL_TASKS, files, "10k")
+    monkeypatch.setitem(session.SMALL_TASKS, shuffled, "1m")
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(files, "100m")
+    assert read_table(fresh, small_root, "snapshot_entries").rdd.getNumPartitions() > 4
+    assert fresh.conf.get(shuffled) == "1m"
+    read_table(chosen, small_root, "snapshot_entries")
+    assert chosen.conf.get(files) == "100m"
