@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 1_000_000
 
 
-def tasks_for(*frames: DataFrame) -> int:
-    """How many tasks the rows of ``frames`` need together; 1 leaves it to Spark."""
-    tasks = -(-sum(df.count() for df in frames) // ROWS_PER_TASK)
+def tasks_for(*frames: DataFrame, copies: int = 1) -> int:
+    """How many tasks the rows of ``frames`` need together, each repeated as so many ``copies``; 1 leaves it to Spark."""
+    tasks = -(-copies * sum(df.count() for df in frames) // ROWS_PER_TASK)
     return max(tasks, frames[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else 1
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hammerprice.functions.dealing import dealt_out
 from hammerprice.functions.money import gold_price, unit_price
 from hammerprice.functions.quantiles import exact_median
 from hammerprice.operators.features import ITEM_KEYS
@@ -47,8 +48,12 @@ def sold_price_changes(auctions: DataFrame, sightings: DataFrame, items: DataFra
     )
 
 
-def daily_historical_prices(changes: DataFrame, first_day: dt.datetime, last_day: dt.datetime) -> DataFrame:
-    """Median sold unit price and sold listings per house and item as of each midnight from ``first_day`` to ``last_day``."""
+def daily_historical_prices(changes: DataFrame, first_day: dt.datetime, last_day: dt.datetime, tasks: int = 1) -> DataFrame:
+    """Median sold unit price and sold listings per house and item as of each midnight from ``first_day`` to ``last_day``.
+
+    A change counts on every later day. The changes are dealt out to ``tasks``, if more than one, before they are repeated.
+    """
+    changes = dealt_out(changes, tasks, [*ITEM_KEYS, "unit_price"])
     days = F.sequence(F.greatest("day", F.lit(first_day)), F.lit(last_day), F.expr("interval 1 day"))
     counted = changes.where(F.col("day") <= F.lit(last_day)).withColumn("as_of", F.explode(days))
     return exact_median(counted, DAY_KEYS, "unit_price", name="historical_price", count_as="sold_listings", weight="listings").select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
+from hammerprice.functions.dealing import tasks_for
 from hammerprice.operators import price_history
 from hammerprice.plans import analysis
 from hammerprice.plans.ingest import LANDED, grown_store
@@ -45,8 +46,10 @@ def update_daily_prices(store: ListingStore, path: str, first_day: dt.datetime,
     """
     spark = store.spark
     computed = new_work_dir(spark, "daily-prices")
-    changes = price_history.sold_price_changes(store.auctions(), store.sightings(), store.items())
-    price_history.daily_historical_prices(changes, first_day, last_day).write.parquet(computed)
+    # read from files, the changes would look small enough to broadcast what they grow to day by day
+    changes = price_history.sold_price_changes(store.auctions(), store.sightings(), store.items()).checkpoint()
+    tasks = tasks_for(changes, copies=max(1, (last_day - first_day).days + 1))
+    price_history.daily_historical_prices(changes, first_day, last_day, tasks).write.parquet(computed)
     day = first_day
     while day <= last_day:
         prices = spark.read.schema(DAILY_PRICES).parquet(computed).where(F.col("as_of") == F.lit(day))

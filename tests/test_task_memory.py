@@ -6,7 +6,7 @@ import pytest
 
 from hammerprice import session
 from hammerprice.functions import dealing
-from hammerprice.operators import ingest, quality
+from hammerprice.operators import ingest, price_history, quality
 from hammerprice.schemas import RAW_SNAPSHOTS
 from hammerprice.sources.store import ListingStore
 from hammerprice.sources.tables import read_table
@@ -77,3 +77,13 @@ def test_market_tables_are_read_in_small_tasks(spark, small_root, monkeypatch):
     assert fresh.conf.get(shuffled) == "1m"
     read_table(chosen, small_root, "snapshot_entries")
     assert chosen.conf.get(files) == "100m"
+
+
+def test_price_changes_are_repeated_by_day_in_tasks_of_few_rows(spark, two_rows_a_task):
+    rows = [(seen(9), 1, item, price, 1) for item in (10, 11) for price in (2.0, 4.0)]
+    changes = spark.createDataFrame(rows, "day timestamp, house_id int, item_id int, unit_price double, listings long")
+    tasks = dealing.tasks_for(changes, copies=3)
+    daily = price_history.daily_historical_prices(changes, ts(9), ts(11), tasks)
+    assert tasks >= 6 and "REPARTITION_BY_NUM" in _plan(daily)
+    found = {(r.as_of, r.item_id): (r.historical_price, r.sold_listings) for r in daily.collect()}
+    assert found == {(seen(day), item): (3.0, 2) for day in (9, 10, 11) for item in (10, 11)}
