@@ -79,6 +79,19 @@ def test_market_tables_are_read_in_small_tasks(spark, small_root, monkeypatch):
     assert chosen.conf.get(files) == "100m"
 
 
+def test_shuffles_start_with_more_tasks_for_larger_tables(spark, small_root, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_SHUFFLE_TASK", 10_000)
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(session.SHUFFLE_TASKS, 100_000)
+    tasks = -(-session.stored_bytes(fresh, f"{small_root}/snapshot_entries.parquet") // 10_000)
+    assert tasks > int(fresh.conf.get("spark.sql.shuffle.partitions"))
+    read_table(fresh, small_root, "snapshot_entries")
+    read_table(fresh, small_root, "item_docs")
+    assert fresh.conf.get(session.SHUFFLE_TASKS) == str(tasks)
+    read_table(chosen, small_root, "snapshot_entries")
+    assert chosen.conf.get(session.SHUFFLE_TASKS) == "100000"
+
+
 def test_price_changes_are_repeated_by_day_in_tasks_of_few_rows(spark, two_rows_a_task):
     rows = [(seen(9), 1, item, price, 1) for item in (10, 11) for price in (2.0, 4.0)]
     changes = spark.createDataFrame(rows, "day timestamp, house_id int, item_id int, unit_price double, listings long")
