@@ -92,6 +92,14 @@ def test_shuffles_start_with_more_tasks_for_larger_tables(spark, small_root, mon
     assert chosen.conf.get(session.SHUFFLE_TASKS) == "100000"
 
 
+def test_shuffles_over_a_larger_store_start_with_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_SHUFFLE_TASK", 10)
+    fresh = spark.newSession()
+    log = sightings_df(fresh, [(100, ts(9, h)) for h in HOURS])
+    ListingStore.create(fresh, tempfile.mkdtemp(prefix="store-"), sightings=log).sightings()
+    assert int(fresh.conf.get(session.SHUFFLE_TASKS)) > int(fresh.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_price_changes_are_repeated_by_day_in_tasks_of_few_rows(spark, two_rows_a_task):
     rows = [(seen(9), 1, item, price, 1) for item in (10, 11) for price in (2.0, 4.0)]
     changes = spark.createDataFrame(rows, "day timestamp, house_id int, item_id int, unit_price double, listings long")
