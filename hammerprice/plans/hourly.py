@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hammerprice.functions.dealing import dealt_out, tasks_for
 from hammerprice.operators.history import times_seen
 from hammerprice.operators.ingest import LISTING_COLUMNS
 from hammerprice.plans.ingest import LANDED
@@ -49,7 +50,8 @@ def run_hourly(
 
 def stored_listings(store: ListingStore) -> DataFrame:
     """The stored listings with their number of sightings and their item's name, quality and class."""
-    counts = times_seen(store.sightings()).select("auction_id", "times_seen")
+    log = store.sightings()
+    counts = times_seen(dealt_out(log, tasks_for(log), ["auction_id"])).select("auction_id", "times_seen")
     items = store.items().select("item_id", F.col("name").alias("item_name"), "quality", "item_class")
     listings = store.auctions().join(counts, "auction_id", "left").join(items, "item_id", "left")
     return listings.select(*LISTING_COLUMNS, "times_seen", "item_name", "quality", "item_class")

@@ -7,6 +7,7 @@ import pytest
 from hammerprice import session
 from hammerprice.functions import dealing
 from hammerprice.operators import ingest, price_history, quality
+from hammerprice.plans.hourly import stored_listings
 from hammerprice.schemas import RAW_SNAPSHOTS
 from hammerprice.sources.store import ListingStore
 from hammerprice.sources.tables import read_table
@@ -52,6 +53,14 @@ def test_running_counts_deal_the_log_out_by_listing(spark, two_rows_a_task):
     assert {r.auction_id: (r.times_seen, r.last_seen) for r in counts.collect()} == dict.fromkeys((100, 101), (8, seen(9, 8)))
 
 
+def test_stored_listings_are_counted_in_tasks_of_few_rows(spark, two_rows_a_task):
+    log = sightings_df(spark, [(listing, ts(9, h)) for h in HOURS for listing in (100, 101)])
+    auctions = auctions_df(spark, [auction(100), auction(101)])
+    listings = stored_listings(ListingStore.create(spark, tempfile.mkdtemp(prefix="store-"), auctions, log))
+    assert "REPARTITION_BY_NUM" in _plan(listings)
+    assert {r.auction_id: r.times_seen for r in listings.collect()} == dict.fromkeys((100, 101), 8)
+
+
 def test_logged_poll_gaps_meet_listings_in_tasks_of_few_rows(spark, two_rows_a_task):
     log = sightings_df(spark, [(listing, ts(9, h)) for h in HOURS if h != 4 for listing in (100, 101)])
     gaps = quality.store_poll_gaps(log, auctions_df(spark, [auction(100), auction(101)]))
